@@ -249,12 +249,14 @@ def resolve_redirects(replies: DataFrame, max_hops: int = 10, work_dir: str | No
     )
 
 
-def merge_fetch_state(fetch_state: DataFrame, replies: DataFrame) -> DataFrame:
+def merge_fetch_state(fetch_state: DataFrame, replies: DataFrame, keep_response_id: bool = False) -> DataFrame:
     """Upsert the newest reply per URL into the state table, one row per URL.
 
     ``replies`` must already hold each ``response_id`` once. The newest reply (latest
     started_at, then larger id) updates status, ETag, body digest and fetch time when it
-    is newer than the state; ``fetch_count`` adds the number of replies.
+    is newer than the state; ``fetch_count`` adds the number of replies. With
+    ``keep_response_id`` the state carries the newest reply's id in ``__rid``, so that
+    merging batch after batch breaks ties in time exactly as one merge would.
     """
     rows = replies.filter(F.col("url").isNotNull() & F.col("response").isNotNull())
     newest = F.max_by(
@@ -263,17 +265,25 @@ def merge_fetch_state(fetch_state: DataFrame, replies: DataFrame) -> DataFrame:
             status_col().alias("status"),
             first_header_value(F.col("reply_headers"), "etag").alias("etag"),
             F.when((status_col() == 200) & body_col().isNotNull(), F.md5(body_col())).alias("md5"),
+            F.col("response_id").alias("rid"),
         ),
         F.struct("started_at", "response_id"),
     )
     per_url = rows.groupBy("url").agg(newest.alias("n"), F.count(F.lit(1)).alias("n_new"))
-    return apply_state_updates(fetch_state, per_url)
+    return apply_state_updates(fetch_state, per_url, keep_response_id)
 
 
-def apply_state_updates(fetch_state: DataFrame, per_url: DataFrame) -> DataFrame:
+def apply_state_updates(fetch_state: DataFrame, per_url: DataFrame, keep_response_id: bool = False) -> DataFrame:
     """Merge per-URL updates (``url``, ``n`` newest struct, ``n_new``) into the state."""
     j = fetch_state.alias("s").join(per_url.alias("u"), "url", "full_outer")
-    newer = F.col("u.n").isNotNull() & (F.col("s.last_fetched_at").isNull() | (F.col("u.n.at") > F.col("s.last_fetched_at")))
+    later = F.col("u.n.at") > F.col("s.last_fetched_at")
+    if keep_response_id:
+        tie = (F.col("u.n.at") == F.col("s.last_fetched_at")) & (F.col("u.n.rid") > F.col("s.__rid"))
+        later = later | F.coalesce(tie, F.lit(False))
+    newer = F.col("u.n").isNotNull() & (F.col("s.last_fetched_at").isNull() | later)
+    extra = (
+        [F.when(newer, F.col("u.n.rid")).otherwise(F.col("s.__rid")).alias("__rid")] if keep_response_id else []
+    )
     return j.select(
         "url",
         F.col("s.endpoint_id").alias("endpoint_id"),
@@ -282,6 +292,7 @@ def apply_state_updates(fetch_state: DataFrame, per_url: DataFrame) -> DataFrame
         F.when(newer, F.coalesce(F.col("u.n.md5"), F.col("s.body_md5"))).otherwise(F.col("s.body_md5")).alias("body_md5"),
         F.when(newer, F.col("u.n.at")).otherwise(F.col("s.last_fetched_at")).alias("last_fetched_at"),
         (F.coalesce(F.col("s.fetch_count"), F.lit(0)) + F.coalesce(F.col("u.n_new"), F.lit(0))).cast("int").alias("fetch_count"),
+        *extra,
     )
 
 

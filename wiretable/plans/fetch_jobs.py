@@ -263,3 +263,96 @@ def retry_transient(
     result_path = os.path.join(out_dir, "final")
     last.unionByName(never).write.parquet(result_path)
     return spark.read.parquet(result_path)
+
+
+def fetch_series_typed(
+    positional_requests: DataFrame,
+    named_requests: DataFrame,
+    endpoints: DataFrame,
+    replies: DataFrame | None,
+    out_dir: str,
+    *,
+    session_factory: Callable[[], object] | None = None,
+) -> DataFrame:
+    """GET the JSON series endpoints and decode each ok body into the declared struct.
+
+    Requests of both kinds whose endpoint has body kind ``json`` are called; a body
+    that is not JSON of the declared type turns the row into ``error``/``decode``.
+    """
+    from wiretable.operators.responses import decode_typed_value
+    from wiretable.plans.content_reports import SERIES_FIELDS, SERIES_TYPE
+
+    series = endpoints.filter(F.col("body_kind") == "json").select("endpoint_id")
+    calls = positional_calls(positional_requests.join(series, "endpoint_id", "left_semi")).unionByName(
+        named_calls(named_requests.join(series, "endpoint_id", "left_semi"))
+    )
+    replay = replies is not None
+    if replay:
+        calls = with_replay(calls, replies, "request_id")
+    fetched = send_requests(
+        calls,
+        request_struct(F.lit("GET"), F.col("url_sent"), F.col("headers")),
+        keys=["request_id", "url_sent"],
+        session_factory=session_factory or (ReplaySession if replay else None),
+        recorded=F.col("recorded") if replay else None,
+        follow_redirects=False if replay else None,
+    )
+    typed = decode_typed_value(classify_responses(fetched), SERIES_TYPE)
+    path = os.path.join(out_dir, "replies")
+    typed.write.parquet(path)
+    stored = calls.sparkSession.read.parquet(path)
+    failure_log(stored, ["request_id", "url_sent"]).write.parquet(os.path.join(out_dir, "failures"))
+    return stored.select("request_id", "outcome", "error_kind", *[F.col("value")[f].alias(f) for f in SERIES_FIELDS])
+
+
+def conditional_refetch(
+    fetch_state: DataFrame,
+    out_dir: str,
+    *,
+    session_factory: Callable[[], object],
+    recorded: Column | None = None,
+) -> DataFrame:
+    """Re-fetch the URLs of the state table, sending ``If-None-Match`` with the stored ETag.
+
+    A 304 means unchanged: the row keeps its stored digest and no body is kept. Any
+    other 200 carries a new body, whose digest and ETag replace the stored ones.
+    ``recorded`` (a column over ``fetch_state``) replays stored replies instead.
+    """
+    from wiretable.functions.headers import first_header_value
+    from wiretable.functions.urls import is_sendable
+
+    headers = F.when(
+        F.col("etag").isNotNull(), F.create_map(F.lit("If-None-Match"), F.array(F.col("etag")))
+    ).otherwise(F.create_map().cast("map<string,array<string>>"))
+    calls = fetch_state.select(
+        F.col("url").alias("request_url"),
+        F.when(is_sendable(F.col("url")), F.col("url")).alias("url_sent"),
+        headers.alias("headers"),
+        "etag",
+        "body_md5",
+        *([recorded.alias("recorded")] if recorded is not None else []),
+    )
+    fetched = send_requests(
+        calls,
+        request_struct(F.lit("GET"), F.col("url_sent"), F.col("headers")),
+        keys=["request_url", "etag", "body_md5"],
+        session_factory=session_factory,
+        recorded=F.col("recorded") if recorded is not None else None,
+    )
+    status = F.col("response.status")
+    unchanged = status == 304
+    fresh = status == 200
+    result = classify_responses(fetched).select(
+        F.col("request_url").alias("url"),
+        "status",
+        "outcome",
+        "error_kind",
+        unchanged.alias("unchanged"),
+        F.when(fresh, F.coalesce(first_header_value(F.col("reply_headers"), "etag"), F.col("etag")))
+        .otherwise(F.col("etag")).alias("etag"),
+        F.when(fresh, F.md5(F.col("response.body"))).otherwise(F.col("body_md5")).alias("body_md5"),
+        F.when(fresh, F.col("response.body")).alias("body"),
+    )
+    path = os.path.join(out_dir, "refetched")
+    result.write.parquet(path)
+    return fetch_state.sparkSession.read.parquet(path)

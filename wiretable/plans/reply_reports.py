@@ -303,3 +303,131 @@ def stale_state_report(fetch_state: DataFrame, replies: DataFrame, cutoff: Colum
     stale = fetch_state.filter(F.col("last_fetched_at") < cutoff).join(refreshed, "url", "left_anti")
     days = F.floor((F.unix_micros(cutoff) - F.unix_micros("last_fetched_at")) / F.lit(_MICROS_PER_DAY))
     return stale.select("url", "last_fetched_at", "last_status", days.cast("int").alias("days_stale"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each report
+# returns; the tests compare the Spark plans with them.
+_DISTINCT_REPLIES = "(SELECT DISTINCT ON (response_id) * FROM replies)"
+_HOST = "CASE WHEN url LIKE '%://%' THEN lower(regexp_extract(url, '://([^/?#:]*)', 1)) END"
+_OUTCOME = """CASE WHEN response.status IS NULL THEN 'error' WHEN response.status = 200 THEN 'ok'
+ WHEN response.status BETWEEN 400 AND 499 THEN 'client_error' WHEN response.status >= 500 THEN 'error'
+ ELSE 'non_200' END"""
+_ERROR_KIND = """CASE WHEN response.status IS NULL THEN coalesce(error.kind, 'transport')
+ WHEN response.status >= 500 THEN 'server' END"""
+
+CLASSIFY_REPLIES_SQL = f"""
+SELECT response_id, request_id, response.status AS status, {_OUTCOME} AS outcome, {_ERROR_KIND} AS error_kind
+FROM {_DISTINCT_REPLIES} r"""
+
+OUTCOME_COUNTS_BY_HOST_SQL = f"""
+WITH c AS (SELECT {_HOST} AS host, {_OUTCOME} AS outcome, count(*) AS n FROM {_DISTINCT_REPLIES} r GROUP BY ALL)
+SELECT host, outcome, n, n / sum(n) OVER (PARTITION BY host) AS share FROM c"""
+
+STATUS_COUNTS_BY_DAY_SQL = f"""
+SELECT CAST(timezone('UTC', started_at) AS DATE) AS day, response.status AS status, count(*) AS n
+FROM {_DISTINCT_REPLIES} r GROUP BY ALL"""
+
+HOURLY_ERROR_RATE_SQL = f"""
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', started_at))) AS hour, count(*) AS n,
+       count(*) FILTER (WHERE {_OUTCOME} = 'error') AS n_error,
+       count(*) FILTER (WHERE {_OUTCOME} = 'client_error') AS n_client_error,
+       count(*) FILTER (WHERE {_OUTCOME} = 'error') / count(*) AS error_rate
+FROM {_DISTINCT_REPLIES} r GROUP BY 1"""
+
+_REQUEST_ENDPOINTS = """(SELECT request_id, endpoint_id FROM positional_requests
+  UNION ALL SELECT request_id, endpoint_id FROM named_requests
+  UNION ALL SELECT delivery_id, endpoint_id FROM deliveries)"""
+
+TOP_FAILING_ENDPOINTS_SQL = f"""
+WITH per AS (
+  SELECT q.endpoint_id, count(*) FILTER (WHERE {_OUTCOME} <> 'ok') AS n_failed, count(*) AS n_total
+  FROM {_DISTINCT_REPLIES} r JOIN {_REQUEST_ENDPOINTS} q USING (request_id)
+  WHERE q.endpoint_id IS NOT NULL GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY n_failed DESC, endpoint_id) AS rank FROM per)
+SELECT CAST(rank AS INT) AS rank, ranked.endpoint_id, e.host, n_failed, n_total
+FROM ranked LEFT JOIN endpoints e USING (endpoint_id) WHERE rank <= 10"""
+
+DISTINCT_URLS_BY_HOST_SQL = f"""
+SELECT {_HOST} AS host, count(DISTINCT url) AS n_urls, count(DISTINCT response_id) AS n_replies
+FROM replies WHERE url IS NOT NULL GROUP BY 1"""
+
+REQUESTS_WITHOUT_REPLY_SQL = """
+WITH q AS (SELECT request_id, 'positional' AS source, endpoint_id, submitted_at FROM positional_requests
+  UNION ALL SELECT request_id, 'named', endpoint_id, submitted_at FROM named_requests
+  UNION ALL SELECT delivery_id, 'delivery', endpoint_id, submitted_at FROM deliveries)
+SELECT * FROM q WHERE request_id NOT IN (SELECT request_id FROM replies)"""
+
+ORPHAN_REPLIES_SQL = f"""
+SELECT response_id, request_id, started_at FROM {_DISTINCT_REPLIES} r
+WHERE request_id NOT IN (SELECT request_id FROM {_REQUEST_ENDPOINTS})"""
+
+LATEST_REPLY_PER_REQUEST_SQL = f"""
+SELECT request_id, arg_max(response_id, (attempt, started_at, response_id)) AS response_id,
+       max(attempt) AS attempt, arg_max_null(response.status, (attempt, started_at, response_id)) AS status,
+       arg_max_null({_OUTCOME}, (attempt, started_at, response_id)) AS outcome, count(*) AS n_attempts
+FROM {_DISTINCT_REPLIES} r GROUP BY 1"""
+
+FIRST_SUCCESS_PER_REQUEST_SQL = f"""
+SELECT request_id, arg_min(response_id, (attempt, started_at, response_id)) AS response_id,
+       min(attempt) AS attempt, arg_min(started_at, (attempt, started_at, response_id)) AS started_at
+FROM {_DISTINCT_REPLIES} r WHERE response.status = 200 GROUP BY 1"""
+
+ATTEMPTS_UNTIL_SUCCESS_SQL = f"""
+WITH per AS (SELECT request_id, count(*) AS n_attempts, coalesce(bool_or(response.status = 200), false) AS succeeded
+             FROM {_DISTINCT_REPLIES} r GROUP BY 1)
+SELECT n_attempts, succeeded, count(*) AS n_requests FROM per GROUP BY ALL"""
+
+LATE_REPLIES_SQL = f"""
+SELECT response_id, request_id, started_at, stored_at,
+       CAST(floor((epoch_us(stored_at) - epoch_us(started_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM {_DISTINCT_REPLIES} r WHERE epoch_us(stored_at) - epoch_us(started_at) > 3600000000"""
+
+RECONCILE_DELIVERIES_SQL = f"""
+WITH per AS (
+  SELECT request_id AS delivery_id, count(*) AS n_attempts, bool_or(response.status = 200) AS any_ok,
+         bool_or(response.status BETWEEN 201 AND 299) AS any_2xx,
+         arg_max_null(response.status, (attempt, started_at, response_id)) AS last_status
+  FROM {_DISTINCT_REPLIES} r GROUP BY 1)
+SELECT d.delivery_id,
+       CASE WHEN per.n_attempts IS NULL THEN 'unsent' WHEN any_ok THEN 'ok'
+            WHEN any_2xx THEN 'accepted_non_200' ELSE 'failed' END AS state,
+       coalesce(per.n_attempts, 0) AS n_attempts, per.last_status
+FROM deliveries d LEFT JOIN per USING (delivery_id)"""
+
+ERROR_MESSAGE_GROUPS_SQL = f"""
+SELECT error.kind AS kind, regexp_replace(trim(lower(error.message)), '[0-9]+', '#', 'g') AS pattern,
+       count(*) AS n, min(started_at) AS first_seen, max(started_at) AS last_seen
+FROM {_DISTINCT_REPLIES} r WHERE error IS NOT NULL GROUP BY ALL"""
+
+HOST_DAILY_AVAILABILITY_SQL = f"""
+SELECT {_HOST} AS host, CAST(timezone('UTC', started_at) AS DATE) AS day, count(*) AS n,
+       count(response.status) AS n_answered, count(*) FILTER (WHERE response.status = 200) AS n_ok,
+       count(response.status) / count(*) AS answered_rate,
+       count(*) FILTER (WHERE response.status = 200) / count(*) AS ok_rate
+FROM {_DISTINCT_REPLIES} r WHERE url IS NOT NULL GROUP BY ALL"""
+
+LATENCY_HISTOGRAM_BY_HOST_SQL = f"""
+SELECT {_HOST} AS host,
+       CAST(CASE WHEN elapsed_ms <= 1 THEN 1 ELSE pow(2, floor(log2(elapsed_ms))) END AS INT) AS bucket_ms,
+       count(*) AS n
+FROM {_DISTINCT_REPLIES} r WHERE url IS NOT NULL AND elapsed_ms IS NOT NULL GROUP BY ALL"""
+
+REQUEST_LOAD_BY_HOST_SQL = f"""
+WITH q AS (SELECT url, 'GET' AS method FROM positional_requests UNION ALL SELECT url, 'GET' FROM named_requests
+           UNION ALL SELECT url, 'POST' FROM deliveries),
+per AS (SELECT {_HOST} AS host, count(*) FILTER (WHERE method = 'GET') AS n_get,
+               count(*) FILTER (WHERE method = 'POST') AS n_post FROM q GROUP BY 1)
+SELECT host, n_get, n_post, n_get + n_post AS n_total, (n_get + n_post) / sum(n_get + n_post) OVER () AS share FROM per"""
+
+AGENT_USAGE_SQL = """
+WITH q AS (SELECT agent_id FROM positional_requests UNION ALL SELECT agent_id FROM named_requests
+           UNION ALL SELECT agent_id FROM deliveries)
+SELECT q.agent_id, trim(a.user_agent) AS user_agent, count(*) AS n_requests
+FROM q LEFT JOIN agents a USING (agent_id) GROUP BY ALL"""
+
+STALE_STATE_REPORT_SQL = """
+SELECT url, last_fetched_at, last_status,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2026-04-01 00:00:00+00') - epoch_us(last_fetched_at)) / 86400000000) AS INT) AS days_stale
+FROM fetch_state s
+WHERE last_fetched_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+  AND NOT EXISTS (SELECT 1 FROM replies r WHERE r.url = s.url AND r.started_at >= TIMESTAMPTZ '2026-04-01 00:00:00+00')"""

@@ -348,3 +348,49 @@ def rate_limited_fetch(spark: SparkSession, base: str, max_per_host: int = 4) ->
         _t(spark, base, "positional_requests"), _t(spark, base, "replies"), new_run_dir(spark, "rate_limited_fetch"),
         max_per_host=max_per_host,
     )
+
+
+def fetch_series_typed(spark: SparkSession, base: str) -> DataFrame:
+    return J.fetch_series_typed(
+        _t(spark, base, "positional_requests"), _t(spark, base, "named_requests"), _t(spark, base, "endpoints"),
+        _t(spark, base, "replies"), new_run_dir(spark, "fetch_series_typed"),
+    )
+
+
+# ---- sampling, heavy hitters, similarity, learning -----------------------------------
+
+
+def sample_replies_by_host(spark: SparkSession, base: str, k: int = 20, seed: int = 7) -> DataFrame:
+    from wiretable.plans.approx import sample_replies_by_host as sample
+
+    return sample(_replies(spark, base, "url", "response"), k, seed)
+
+
+def heavy_hitter_hosts_by_bytes(spark: SparkSession, base: str) -> DataFrame:
+    from wiretable.plans.approx import heavy_hitter_hosts_by_bytes as heavy
+
+    return heavy(_replies(spark, base, "url", "response"))
+
+
+def approx_top_urls(spark: SparkSession, base: str) -> DataFrame:
+    from wiretable.plans.approx import approx_top_urls as top
+
+    return top(_replies(spark, base, "url"))
+
+
+def near_duplicate_pages(spark: SparkSession, base: str) -> DataFrame:
+    from wiretable.plans.approx import near_duplicate_pages as near
+
+    return near(_replies(spark, base, "response"))
+
+
+def soft_error_classifier(spark: SparkSession, base: str) -> DataFrame:
+    from wiretable.plans.soft_errors import soft_error_classifier as classify
+
+    return classify(_replies(spark, base, "response", "soft_error"), new_run_dir(spark, "soft_error_classifier"))
+
+
+def save_binary_bodies(spark: SparkSession, base: str) -> DataFrame:
+    from wiretable.plans.exports import save_binary_bodies as save
+
+    return save(_replies(spark, base, "response"), new_run_dir(spark, "save_binary_bodies"))

@@ -78,11 +78,22 @@ def all_requests(positional: DataFrame, named: DataFrame, deliveries: DataFrame,
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    """The shared folder the cluster names for checkpoints and intermediate tables.
+
+    Read from ``spark.checkpoint.dir``. Only a local-mode session without one (a test
+    or a laptop run) gets a fresh temporary folder; a cluster must name a folder every
+    executor can reach.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if root:
+        return root
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return root
+    import tempfile
+
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="wiretable-"))
+    return sc.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
