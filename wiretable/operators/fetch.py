@@ -164,6 +164,10 @@ def send_requests(
     calls at that number. ``max_per_host`` caps calls in flight to any one host across the
     cluster: each host's rows land in at most that many groups, each group is called in
     sequence by one thread, and groups of other hosts run on their own threads.
+
+    The result is lazy: every action on it calls again, and so does a sort, whose
+    sampling pass is an action of its own. Write it out (as the call jobs do) before
+    using it more than once.
     """
     cols = [F.col(k) for k in keys] + [request.alias(_REQUEST)]
     staged = recorded is not None

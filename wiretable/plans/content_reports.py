@@ -201,29 +201,37 @@ def latest_reply_per_url(replies: DataFrame) -> DataFrame:
 def resolve_redirects(replies: DataFrame, max_hops: int = 10, work_dir: str | None = None) -> DataFrame:
     """Follow 301/302 replies through Location to the final stored reply.
 
-    Each hop is one join of the still-moving chains with the newest reply per URL, so
-    the work per hop shrinks with the chains left; chains carry their visited URLs
-    (at most ``max_hops`` + 1) to detect loops. With ``work_dir`` the moving chains are
-    written there every few hops to keep the plan short.
+    Only URLs that some Location names can ever be reached, so the newest reply per URL
+    is looked up for those alone: the lookup is bounded by the redirect replies, not by
+    all URLs. Each hop joins the still-moving chains with that lookup; chains carry
+    their visited URLs (at most ``max_hops`` + 1) to detect loops. With ``work_dir`` the
+    lookup and each hop are written there once, so no hop recomputes earlier ones, and
+    the loop stops as soon as no chain is still moving.
     """
-    spark = replies.sparkSession
-    by_url = latest_reply_per_url(replies).select(
-        F.col("url").alias("target"), "status", "location", F.lit(True).alias("hit")
-    )
     location = first_header_value(F.col("reply_headers"), "location")
-    moving = replies.filter(status_col().isin(301, 302) & location.isNotNull()).select(
-        "response_id", F.array(F.col("url")).alias("visited"), location.alias("target")
+    starts = replies.filter(status_col().isin(301, 302) & location.isNotNull()).select(
+        "response_id", "url", location.alias("target")
+    )
+    targets = starts.select(F.col("target").alias("url")).distinct()
+    by_url = (
+        latest_reply_per_url(replies.join(targets, "url", "left_semi"))
+        .select(F.col("url").alias("target"), "status", "location", F.lit(True).alias("hit"))
     )
+    moving = starts.select("response_id", F.array(F.col("url")).alias("visited"), "target")
+    if work_dir is not None:
+        by_url = _stored(by_url, os.path.join(work_dir, "lookup"))
+        moving = _stored(moving, os.path.join(work_dir, "hop=0"))
     done: list[DataFrame] = []
     for hop in range(1, max_hops + 1):
-        step = moving.join(by_url, "target", "left")
         state = (
             F.when(F.array_contains(F.col("visited"), F.col("target")), F.lit("loop"))
             .when(F.col("hit").isNull(), F.lit("dangling"))
             .when(F.col("status").isin(301, 302) & F.col("location").isNotNull(), F.lit(None).cast("string"))
             .otherwise(F.lit("resolved"))
         )
-        step = step.withColumn("state", state)
+        step = moving.join(by_url, "target", "left").withColumn("state", state)
+        if work_dir is not None:
+            step = _stored(step, os.path.join(work_dir, f"hop={hop}"))
         done.append(
             step.filter(F.col("state").isNotNull()).select(
                 "response_id", "state", F.lit(hop).alias("hops"), F.col("target").alias("final_url"),
@@ -233,10 +241,8 @@ def resolve_redirects(replies: DataFrame, max_hops: int = 10, work_dir: str | No
         moving = step.filter(F.col("state").isNull()).select(
             "response_id", F.concat("visited", F.array("target")).alias("visited"), F.col("location").alias("target")
         )
-        if work_dir is not None and hop % 3 == 0:
-            path = os.path.join(work_dir, f"hop={hop}")
-            moving.write.parquet(path)
-            moving = spark.read.parquet(path)
+        if work_dir is not None and moving.isEmpty():
+            break
     result = moving.select(
         "response_id", F.lit("too_long").alias("state"), F.lit(max_hops).alias("hops"),
         F.element_at("visited", -1).alias("final_url"), F.lit(None).cast("int").alias("final_status"),
@@ -249,6 +255,12 @@ def resolve_redirects(replies: DataFrame, max_hops: int = 10, work_dir: str | No
     )
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back, cutting its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def merge_fetch_state(fetch_state: DataFrame, replies: DataFrame, keep_response_id: bool = False) -> DataFrame:
     """Upsert the newest reply per URL into the state table, one row per URL.
 
