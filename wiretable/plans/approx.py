@@ -7,11 +7,12 @@ use map-side partial aggregation.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretable.functions.urls import host_of
-from wiretable.plans.content_reports import text_pages
+from wiretable.plans.content_reports import stored, text_pages
 from wiretable.plans.reply_reports import status_col
 
 
@@ -66,46 +67,65 @@ _ROWS = _NUM_HASHES // _BANDS
 _PRIME = (1 << 61) - 1
 
 
-def page_shingles(pages: DataFrame) -> DataFrame:
-    """Per page, the distinct 64-bit hashes of its runs of three consecutive words.
+_SIGNATURE = "struct<shingles:array<bigint>,sig:array<bigint>>"
 
-    Words are the lower-cased text split on every character that is not a letter or
-    digit; pages with fewer than three words have no shingle and are dropped.
-    """
-    words = F.filter(F.split(F.lower(F.col("text")), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    with_words = pages.select("response_id", words.alias("words"))
-    n = F.size("words") - 2
-    shingles = F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.xxhash64(F.concat_ws(" ", F.slice(F.col("words"), i, 3))),
-    )
-    return with_words.filter(F.size("words") >= 3).select(
-        "response_id", F.array_distinct(shingles).alias("shingles")
-    )
 
+@F.pandas_udf(_SIGNATURE)
+def _shingle_signature(texts: pd.Series) -> pd.DataFrame:
+    """Per text: distinct 64-bit hashes of its 3-word shingles and their MinHash signature.
 
-def _minhash(shingles) -> "F.Column":
-    """64 MinHash values: min over shingles of (a_i * h + b_i) mod p, h folded to 31 bits."""
-    coeffs = [(1_000_003 * (i + 1) + 12_345, 7_919 * (i + 1) + 104_729) for i in range(_NUM_HASHES)]
-    folded = F.transform(shingles, lambda h: F.pmod(h, F.lit(2_147_483_647)))
+    Words are the lower-cased text split on every character that is not a letter or
+    digit. The 64 MinHash values are min over shingles of (a_i * h + b_i) mod p, with h
+    folded to 31 bits, computed for all shingles of a page at once with numpy.
+    """
+    import numpy as np
+    import regex
+    import xxhash
+
+    splitter = regex.compile(r"[^\p{L}\p{N}]+")
+    a = np.array([1_000_003 * (i + 1) + 12_345 for i in range(_NUM_HASHES)], dtype=np.int64)[:, None]
+    b = np.array([7_919 * (i + 1) + 104_729 for i in range(_NUM_HASHES)], dtype=np.int64)[:, None]
+    shingles_out: list = []
+    sigs: list = []
+    for text in texts:
+        words = [w for w in splitter.split(text.lower())] if text is not None else []
+        words = [w for w in words if w]
+        if len(words) < 3:
+            shingles_out.append(None)
+            sigs.append(None)
+            continue
+        hashes = sorted({xxhash.xxh64_intdigest(" ".join(words[k:k + 3])) - (1 << 63) for k in range(len(words) - 2)})
+        h = np.array(hashes, dtype=np.int64)
+        folded = np.mod(h, 2_147_483_647)[None, :]
+        sig = np.mod(a * folded + b, _PRIME).min(axis=1)
+        shingles_out.append(hashes)
+        sigs.append(sig.tolist())
+    return pd.DataFrame({"shingles": shingles_out, "sig": sigs})
 
-    def one(a: int, b: int):
-        return F.array_min(F.transform(folded, lambda h: F.pmod(h * F.lit(a) + F.lit(b), F.lit(_PRIME))))
 
-    return F.array(*[one(a, b) for a, b in coeffs])
+def page_shingles(pages: DataFrame) -> DataFrame:
+    """Per page with at least three words: shingle hashes and MinHash signature."""
+    sig = _shingle_signature(F.col("text"))
+    return pages.select("response_id", sig.alias("s")).filter(F.col("s.shingles").isNotNull()).select(
+        "response_id", F.col("s.shingles").alias("shingles"), F.col("s.sig").alias("sig")
+    )
 
 
-def near_duplicate_pages(replies: DataFrame, threshold: float = 0.9, floor: float = 0.7) -> DataFrame:
+def near_duplicate_pages(
+    replies: DataFrame, threshold: float = 0.9, floor: float = 0.7, work_dir: str | None = None
+) -> DataFrame:
     """Pairs of HTML pages whose word-shingle sets have Jaccard similarity >= ``threshold``.
 
     MinHash signatures are banded (LSH): pages sharing any band become candidate pairs,
     which are then scored exactly on their shingle sets and kept when at least
-    ``threshold``. Pairs never compare all pages with each other.
+    ``threshold``. Pairs never compare all pages with each other. With ``work_dir`` the
+    signatures are written there once and reused by every step.
     """
     pages = text_pages(replies, html_only=True).select("response_id", "text")
     sh = page_shingles(pages)
-    sig = sh.select("response_id", _minhash(F.col("shingles")).alias("sig"))
-    bands = sig.select(
+    if work_dir is not None:
+        sh = stored(sh, work_dir)
+    bands = sh.select(
         "response_id",
         F.posexplode(
             F.array(*[F.xxhash64(F.slice(F.col("sig"), b * _ROWS + 1, _ROWS)) for b in range(_BANDS)])

@@ -219,8 +219,8 @@ def resolve_redirects(replies: DataFrame, max_hops: int = 10, work_dir: str | No
     )
     moving = starts.select("response_id", F.array(F.col("url")).alias("visited"), "target")
     if work_dir is not None:
-        by_url = _stored(by_url, os.path.join(work_dir, "lookup"))
-        moving = _stored(moving, os.path.join(work_dir, "hop=0"))
+        by_url = stored(by_url, os.path.join(work_dir, "lookup"))
+        moving = stored(moving, os.path.join(work_dir, "hop=0"))
     done: list[DataFrame] = []
     for hop in range(1, max_hops + 1):
         state = (
@@ -231,7 +231,7 @@ def resolve_redirects(replies: DataFrame, max_hops: int = 10, work_dir: str | No
         )
         step = moving.join(by_url, "target", "left").withColumn("state", state)
         if work_dir is not None:
-            step = _stored(step, os.path.join(work_dir, f"hop={hop}"))
+            step = stored(step, os.path.join(work_dir, f"hop={hop}"))
         done.append(
             step.filter(F.col("state").isNotNull()).select(
                 "response_id", "state", F.lit(hop).alias("hops"), F.col("target").alias("final_url"),
@@ -255,7 +255,7 @@ def resolve_redirects(replies: DataFrame, max_hops: int = 10, work_dir: str | No
     )
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
+def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting its lineage."""
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

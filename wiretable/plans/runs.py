@@ -381,7 +381,7 @@ def approx_top_urls(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_pages(spark: SparkSession, base: str) -> DataFrame:
     from wiretable.plans.approx import near_duplicate_pages as near
 
-    return near(_replies(spark, base, "response"))
+    return near(_replies(spark, base, "response"), work_dir=new_run_dir(spark, "near_duplicate_pages"))
 
 
 def soft_error_classifier(spark: SparkSession, base: str) -> DataFrame:
