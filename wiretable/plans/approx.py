@@ -64,7 +64,7 @@ def approx_top_urls(replies: DataFrame, k: int = 20) -> DataFrame:
 _NUM_HASHES = 64
 _BANDS = 16
 _ROWS = _NUM_HASHES // _BANDS
-_PRIME = (1 << 61) - 1
+_SIGNATURE_SEED = 20_260_301
 
 
 _SIGNATURE = "struct<shingles:array<bigint>,sig:array<bigint>>"
@@ -75,16 +75,18 @@ def _shingle_signature(texts: pd.Series) -> pd.DataFrame:
     """Per text: distinct 64-bit hashes of its 3-word shingles and their MinHash signature.
 
     Words are the lower-cased text split on every character that is not a letter or
-    digit. The 64 MinHash values are min over shingles of (a_i * h + b_i) mod p, with h
-    folded to 31 bits, computed for all shingles of a page at once with numpy.
+    digit. The 64 MinHash values are min over shingles of the multiply-shift hash
+    ((a_i * h + b_i) mod 2^64) >> 32, with fixed random odd a_i, computed for all
+    shingles of a page at once with numpy's wrapping uint64 arithmetic.
     """
     import numpy as np
     import regex
     import xxhash
 
     splitter = regex.compile(r"[^\p{L}\p{N}]+")
-    a = np.array([1_000_003 * (i + 1) + 12_345 for i in range(_NUM_HASHES)], dtype=np.int64)[:, None]
-    b = np.array([7_919 * (i + 1) + 104_729 for i in range(_NUM_HASHES)], dtype=np.int64)[:, None]
+    rng = np.random.default_rng(_SIGNATURE_SEED)
+    a = (rng.integers(0, 2**63, _NUM_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1))[:, None]
+    b = rng.integers(0, 2**63, _NUM_HASHES, dtype=np.uint64)[:, None]
     shingles_out: list = []
     sigs: list = []
     for text in texts:
@@ -95,9 +97,9 @@ def _shingle_signature(texts: pd.Series) -> pd.DataFrame:
             sigs.append(None)
             continue
         hashes = sorted({xxhash.xxh64_intdigest(" ".join(words[k:k + 3])) - (1 << 63) for k in range(len(words) - 2)})
-        h = np.array(hashes, dtype=np.int64)
-        folded = np.mod(h, 2_147_483_647)[None, :]
-        sig = np.mod(a * folded + b, _PRIME).min(axis=1)
+        h = np.array(hashes, dtype=np.int64).view(np.uint64)[None, :]
+        with np.errstate(over="ignore"):
+            sig = ((a * h + b) >> np.uint64(32)).min(axis=1).astype(np.int64)
         shingles_out.append(hashes)
         sigs.append(sig.tolist())
     return pd.DataFrame({"shingles": shingles_out, "sig": sigs})
