@@ -28,8 +28,17 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def _replies(spark: SparkSession, base: str, *cols: str) -> DataFrame:
-    return distinct_replies(_t(spark, base, "replies"), *cols)
+def _replies(spark: SparkSession, base: str, *cols: str, where=None) -> DataFrame:
+    """Replies with exact copies dropped. Copies are identical, so a filter given as
+    ``where`` is applied before the dedupe, where it reaches the Parquet scan."""
+    replies = _t(spark, base, "replies")
+    if where is not None:
+        replies = replies.filter(where)
+    return distinct_replies(replies, *cols)
+
+
+def _ok():
+    return F.col("response.status") == 200
 
 
 def _requests(spark: SparkSession, base: str, *cols: str) -> DataFrame:
@@ -113,7 +122,9 @@ def latest_reply_per_request(spark: SparkSession, base: str) -> DataFrame:
 
 
 def first_success_per_request(spark: SparkSession, base: str) -> DataFrame:
-    return R.first_success_per_request(_replies(spark, base, "request_id", "attempt", "started_at", "response"))
+    return R.first_success_per_request(
+        _replies(spark, base, "request_id", "attempt", "started_at", "response", where=_ok())
+    )
 
 
 def attempts_until_success(spark: SparkSession, base: str) -> DataFrame:
@@ -184,7 +195,7 @@ def decode_reply_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def charset_mix(spark: SparkSession, base: str) -> DataFrame:
-    return C.charset_mix(_replies(spark, base, "response"))
+    return C.charset_mix(_replies(spark, base, "response", where=_ok()))
 
 
 def body_bytes_by_content_type(spark: SparkSession, base: str) -> DataFrame:
@@ -199,7 +210,8 @@ def _get_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def decode_reply_typed(spark: SparkSession, base: str) -> DataFrame:
     return C.decode_reply_typed(
-        _replies(spark, base, "request_id", "response"), _get_requests(spark, base), _t(spark, base, "endpoints")
+        _replies(spark, base, "request_id", "response", where=_ok()), _get_requests(spark, base),
+        _t(spark, base, "endpoints"),
     )
 
 
@@ -209,24 +221,24 @@ def json_tag_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def schema_drift_fields(spark: SparkSession, base: str) -> DataFrame:
     return C.schema_drift_fields(
-        _replies(spark, base, "request_id", "response", "started_at"), _get_requests(spark, base),
+        _replies(spark, base, "request_id", "response", "started_at", where=_ok()), _get_requests(spark, base),
         _t(spark, base, "endpoints"),
     )
 
 
 def decode_error_report(spark: SparkSession, base: str) -> DataFrame:
     return C.decode_error_report(
-        _replies(spark, base, "request_id", "response"), _requests(spark, base, "endpoint_id"),
+        _replies(spark, base, "request_id", "response", where=_ok()), _requests(spark, base, "endpoint_id"),
         _t(spark, base, "endpoints"),
     )
 
 
 def duplicate_bodies(spark: SparkSession, base: str) -> DataFrame:
-    return C.duplicate_bodies(_replies(spark, base, "url", "response", "started_at"))
+    return C.duplicate_bodies(_replies(spark, base, "url", "response", "started_at", where=_ok()))
 
 
 def changed_content(spark: SparkSession, base: str) -> DataFrame:
-    return C.changed_content(_replies(spark, base, "url", "response", "started_at"))
+    return C.changed_content(_replies(spark, base, "url", "response", "started_at", where=_ok()))
 
 
 def resolve_redirects(spark: SparkSession, base: str) -> DataFrame:
@@ -251,7 +263,7 @@ def merge_fetch_state(spark: SparkSession, base: str) -> DataFrame:
 
 def export_decoded_pages(spark: SparkSession, base: str) -> DataFrame:
     path = new_run_dir(spark, "export_decoded_pages")
-    return C.export_decoded_pages(_replies(spark, base, "url", "response", "started_at"), path)
+    return C.export_decoded_pages(_replies(spark, base, "url", "response", "started_at", where=_ok()), path)
 
 
 # ---- request planning ---------------------------------------------------------------
@@ -381,16 +393,16 @@ def approx_top_urls(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_pages(spark: SparkSession, base: str) -> DataFrame:
     from wiretable.plans.approx import near_duplicate_pages as near
 
-    return near(_replies(spark, base, "response"), work_dir=new_run_dir(spark, "near_duplicate_pages"))
+    return near(_replies(spark, base, "response", where=_ok()), work_dir=new_run_dir(spark, "near_duplicate_pages"))
 
 
 def soft_error_classifier(spark: SparkSession, base: str) -> DataFrame:
     from wiretable.plans.soft_errors import soft_error_classifier as classify
 
-    return classify(_replies(spark, base, "response", "soft_error"), new_run_dir(spark, "soft_error_classifier"))
+    return classify(_replies(spark, base, "response", "soft_error", where=_ok()), new_run_dir(spark, "soft_error_classifier"))
 
 
 def save_binary_bodies(spark: SparkSession, base: str) -> DataFrame:
     from wiretable.plans.exports import save_binary_bodies as save
 
-    return save(_replies(spark, base, "response"), new_run_dir(spark, "save_binary_bodies"))
+    return save(_replies(spark, base, "response", where=_ok()), new_run_dir(spark, "save_binary_bodies"))
