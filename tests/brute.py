@@ -1,4 +1,4 @@
-"""Plain-Python statements of the rules, run row by row on small tables as references."""
+"""Plain-Python statements of the rules, run row by row on small tables to give expected answers."""
 
 from __future__ import annotations
 
