@@ -64,6 +64,9 @@ def call_and_store(
         from wiretable.operators.fetch import default_session_factory
 
         factory = default_session_factory
+    if not replay and num_partitions is None and max_per_host is None:
+        # Real calls wait on the network: spread them over every core of the cluster.
+        num_partitions = spark.sparkContext.defaultParallelism
     fetched = send_requests(
         calls,
         request,
