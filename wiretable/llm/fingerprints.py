@@ -180,5 +180,5 @@ def compare_with_next(df: DataFrame, id_column: str, text: str, parts: int, shin
             yield result(block)
 
     dealt = ids.mapInArrow(deal, "part int, beyond boolean, place long, doc_id long, packed binary")
-    ordered = dealt.repartition(parts, "part").sortWithinPartitions("part", "beyond", "place", F.md5("packed"))
+    ordered = dealt.repartitionById(parts, "part").sortWithinPartitions("part", "beyond", "place", F.md5("packed"))
     return ordered.mapInArrow(compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")

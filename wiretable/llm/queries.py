@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretable.llm import fingerprints, language_id, toxicity, url_rules
+from wiretable.llm import decontamination, fingerprints, language_id, near_duplicates, secret_scan, toxicity, url_rules
+from wiretable.llm.working_tables import WorkingTables
 
 URL_RULES = [
     url_rules.UrlRule("block", "net", "/"),
@@ -54,3 +55,39 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     chain = toxicity.train_toxicity(docs, labels, "doc_id", "text", ["low_quality", "toxic"])
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), "text", chain)
     return scored.select("doc_id", (F.col("toxic_score") >= 0.5).alias("toxic"), "toxic_score", "low_quality_score")
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document, named by its least doc_id."""
+    return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"), "doc_id", "text").select("doc_id", "class_id")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in windows of ten words of the benchmark's items."""
+    found = decontamination.find_passages(_table(spark, folder, "documents"), "doc_id", "text", _table(spark, folder, "benchmark"), "item_id", "text")
+    n_hit = decontamination.covered(F.col("starts"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("items") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, with a new ledger: counts by kind and all spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.scan_versions(docs, "text", f"{WorkingTables(spark, 'secrets').folder}/ledger")
+    base = ("assign", "access", "hex")
+
+    def spans(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    of_base = F.filter("secrets", lambda x: x["kind"].isin(*base))
+    return found.select("doc_id", *[count(k) for k in base], F.sha2(spans(of_base), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
