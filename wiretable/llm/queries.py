@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretable.llm import decontamination, fingerprints, language_id, near_duplicates, secret_scan, toxicity, url_rules
+from wiretable.llm import decontamination, fingerprints, language_id, language_model, near_duplicates, secret_scan, toxicity, url_rules
 from wiretable.llm.working_tables import WorkingTables
 
 URL_RULES = [
@@ -91,3 +91,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
     of_base = F.filter("secrets", lambda x: x["kind"].isin(*base))
     return found.select("doc_id", *[count(k) for k in base], F.sha2(spans(of_base), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of every document; a seventh is held out from training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (~held_out("doc_id", 7)).alias("training"))
+    model = language_model.train_text_model(docs.filter("training"), "text", _parts(spark))
+    found = language_model.score_texts(docs, "doc_id", "text", "training", model, _parts(spark))
+    return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
