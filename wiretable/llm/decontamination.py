@@ -39,7 +39,7 @@ def _join_terms(words: DataFrame, terms: DataFrame, small: bool) -> DataFrame:
 def find_passages(docs: DataFrame, id_column: str, text: str, items: DataFrame, item_id: str, item_text: str, size: int = WINDOW) -> DataFrame:
     """What each document shares with the test items.
 
-    Returns for each row of `docs`: the id column, `n_words`, `starts` (first and last word, from
+    Returns for each row of `docs`: the id column, `text_key` (MD5 of the text), `n_words`, `starts` (first and last word, from
     0, of each occurrence of a window), `items` (ids, as text, of the items these come from) and
     `near_items` (items of which a window's words all stand close together in any order). NULL
     texts have no words; items without words are never found. Repeated rows each get a result.
@@ -81,7 +81,13 @@ def find_passages(docs: DataFrame, id_column: str, text: str, items: DataFrame,
 
     rows = postings.filter("term = ''").select(F.col("id").alias("row_id"), F.col("text_key").alias("row_key"), F.col("position").cast("long").alias("n_words"))
     same = rows["row_id"].eqNullSafe(found["id"]) & (rows["row_key"] == found["text_key"])
-    return rows.join(found, same, "left").select(F.col("row_id").alias(id_column), "n_words", *[F.coalesce(c, F.array().cast(found.schema[c].dataType)).alias(c) for c in ("starts", "items", "near_items")])
+    return rows.join(found, same, "left").select(F.col("row_id").alias(id_column), F.col("row_key").alias("text_key"), "n_words", *[F.coalesce(c, F.array().cast(found.schema[c].dataType)).alias(c) for c in ("starts", "items", "near_items")])
+
+
+def drop_contaminated(docs: DataFrame, id_column: str, text: str, items: DataFrame, item_id: str, item_text: str, size: int = WINDOW) -> DataFrame:
+    """Keep the rows, with all their columns, in whose text no window of a test item occurs."""
+    found = find_passages(docs, id_column, text, items, item_id, item_text, size).filter(F.size("items") > 0).select(F.col(id_column).alias("_id"), "text_key").distinct()
+    return docs.join(found, docs[id_column].eqNullSafe(found["_id"]) & (F.md5(docs[text]) == found["text_key"]), "left_anti")
 
 
 def covered(spans: Column) -> Column:

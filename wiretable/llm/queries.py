@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretable.llm import decontamination, fingerprints, language_id, language_model, near_duplicates, secret_scan, toxicity, url_rules
+from wiretable.llm import decontamination, fingerprints, html_text, language_id, language_model, near_duplicates, secret_scan, sentencepiece_codec, toxicity, url_rules
 from wiretable.llm.working_tables import WorkingTables
 
 URL_RULES = [
@@ -99,3 +99,17 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.train_text_model(docs.filter("training"), "text", _parts(spark))
     found = language_model.score_texts(docs, "doc_id", "text", "training", model, _parts(spark))
     return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    text = html_text.main_text(F.col("html"))
+    return _table(spark, folder, "pages").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    pieces = sentencepiece_codec.load_pieces()
+    found = sentencepiece_codec.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), "text", "ids", pieces)
+    decoded = sentencepiece_codec.decode_ids(F.col("ids"), spark, pieces)
+    return found.select("doc_id", "ids", F.size(F.coalesce("ids", F.array())).cast("long").alias("n_pieces"), decoded.eqNullSafe(F.col("text")).alias("same_text"))

@@ -95,3 +95,16 @@ def scan_versions(versions: DataFrame, text: str, ledger: str, rules: Sequence[S
     secrets = F.transform(F.coalesce("_found.secrets", F.array().cast(found.schema["secrets"].dataType)), lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     kept = versions.select(*[F.col(f"`{c}`") for c in versions.columns if c != "secrets"], blob.alias("_blob"))
     return kept.join(found.select(F.col("blob").alias("_blob"), F.struct("secrets").alias("_found")), "_blob", "left").withColumn("secrets", secrets).drop("_blob", "_found")
+
+
+def redact(text: Column, secrets: Column) -> Column:
+    """The text with a mark in place of each secret; overlapping ones get one mark."""
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def add(x: Column, secret: Column) -> Column:
+        before = F.substring(text, x["at"] + 1, secret["start"] - x["at"])
+        longer = F.when(secret["start"] >= x["at"], F.concat(x["text"], before, F.lit("[secret]"))).otherwise(x["text"])
+        return F.struct(F.greatest(x["at"], secret["end"]).alias("at"), longer.alias("text"))
+
+    redacted = F.aggregate(secrets, begin, add, lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text))))
+    return F.when(F.size(secrets) > 0, redacted).otherwise(text)
