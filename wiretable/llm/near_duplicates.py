@@ -125,6 +125,12 @@ def connected_components(edges: DataFrame, tables: WorkingTables) -> DataFrame:
             return labels.select("node", "label")
 
 
+def _shared_bands(banded: DataFrame) -> DataFrame:
+    """Add the first text of each band; bands of a single text go."""
+    firsts = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return banded.join(firsts, "band")
+
+
 def near_duplicate_nodes(texts: DataFrame, nodes: DataFrame, holders: DataFrame, tables: WorkingTables, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of distinct texts: (node, label) for each text that is linked to another one.
 
@@ -134,19 +140,22 @@ def near_duplicate_nodes(texts: DataFrame, nodes: DataFrame, holders: DataFrame,
     band are left to compare. As one minus the similarity is a distance, those whose distances to
     the band's first text are further apart than a link allows can't be linked, and are skipped.
     """
-    banded = nodes.select("node", F.explode("bands").alias("band")).distinct()
-    firsts = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    banded = tables.save(banded.join(firsts, "band"))
-    wanted = banded.select("node").distinct()
+    banded = tables.save(_shared_bands(nodes.select("node", F.explode("bands").alias("band")).distinct()))
 
     @F.arrow_udf("array<long>")
     def items(texts: pa.Array) -> pa.Array:
         return _occurrences(texts)
 
-    held = holders.join(wanted, "node")
+    held = holders.join(banded.select("node").distinct(), "node")
     keyed = texts.filter("text is not null").withColumn("node", text_key(F.col("text")))
     held_texts = keyed.join(held, (keyed["node"] == held["node"]) & keyed["id"].eqNullSafe(held["id"]), "left_semi")
-    items_of = tables.save(held_texts.dropDuplicates(["id", "node"]).select("node", items("text").alias("items")))
+    items_of = tables.save(held_texts.dropDuplicates(["id", "node"]).select("node", items("text").alias("items"), F.monotonically_increasing_id().alias("number")))
+
+    # What no other candidate has can't be shared, so texts with much of it have no links.
+    by_item = items_of.select("number", F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"), F.min("number").alias("number"))
+    alone = by_item.filter("n = 1").groupBy("number").agg(F.count("*").alias("alone"))
+    linkable = items_of.join(alone, "number", "left").filter(F.coalesce("alone", F.lit(0)) <= (1 - similarity) * F.size("items") + 1e-9)
+    banded = tables.save(_shared_bands(banded.select("node", "band").join(linkable.select("node"), "node", "left_semi")))
 
     to_first = _similarities(banded.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), items_of, tables)
     links = to_first.filter(F.col("similarity") >= similarity)
