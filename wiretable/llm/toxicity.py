@@ -55,23 +55,26 @@ def word_rows(data: np.ndarray, offsets: np.ndarray) -> WordRows:
     return WordRows(keys // BUCKETS, keys % BUCKETS, len(offsets) - 1)
 
 
-def fit_linear(x: WordRows, earlier: np.ndarray, y: np.ndarray, use: np.ndarray, steps: int = 150, l2: float = 1e-4) -> LinearModel:
-    """Logistic regression on the rows where `use` is 1, by gradient steps scaled for each weight."""
+def fit_linear(x: WordRows, earlier: np.ndarray, y: np.ndarray, use: np.ndarray, steps: int = 100, l2: float = 1e-4, prior: float = 10.0) -> LinearModel:
+    """Logistic regression, by gradient steps with momentum, on the rows where `use` is 1.
+
+    Each word enters with its log ratio between the two kinds of rows, as naive Bayes would weigh
+    it. The ratio is drawn to zero by `prior` imagined rows, so rare words can't explain single
+    rows; words in fewer than three rows are left out.
+    """
     n = max(use.sum(), 1.0)
-    weights, by_earlier, intercept = np.zeros(BUCKETS), np.zeros(earlier.shape[1]), 0.0
-    seen = np.bincount(x.buckets, use[x.rows], BUCKETS)
-    # A weight that few rows carry gets steps as large as one that all carry, up to a bound.
-    scale = 1 / np.maximum(seen / n, 1e-3)
-    speed = np.zeros(BUCKETS)
-    per_row = np.maximum(np.bincount(x.rows, minlength=x.count), 1)
-    rate = 4 / np.sqrt(np.median(per_row))
+    rate = min(max((use * y).sum() / n, 1e-6), 1 - 1e-6)
+    yes, no = (np.bincount(x.buckets, (use * part)[x.rows], BUCKETS) for part in (y, 1 - y))
+    ratio = np.log((yes + prior * rate) / rate) - np.log((no + prior * (1 - rate)) / (1 - rate))
+    ratio[yes + no < 3] = 0
+    weights, speed, by_earlier, intercept = np.zeros(BUCKETS), np.zeros(BUCKETS), np.zeros(earlier.shape[1]), 0.0
     for _ in range(steps):
-        gap = (LinearModel(weights, by_earlier, intercept).probability(x, earlier) - y) * use / n
-        speed = 0.9 * speed + np.bincount(x.buckets, gap[x.rows], BUCKETS) + l2 * weights
-        weights = weights - rate * 0.05 * scale * speed
-        by_earlier = by_earlier - 2.0 * (gap @ earlier)
-        intercept -= 2.0 * gap.sum()
-    return LinearModel(weights, by_earlier, intercept)
+        gap = (LinearModel(weights * ratio, by_earlier, intercept).probability(x, earlier) - y) * use / n
+        speed = 0.9 * speed + np.bincount(x.buckets, gap[x.rows], BUCKETS) * ratio + l2 * weights
+        weights = weights - speed
+        by_earlier = by_earlier - 2 * (gap @ earlier)
+        intercept -= 2 * gap.sum()
+    return LinearModel(weights * ratio, by_earlier, intercept)
 
 
 def fit_chain(x: WordRows, labels: Sequence[str], y: np.ndarray, folds: int = 3) -> ToxicityChain:
