@@ -130,7 +130,7 @@ def _call(session, request: dict | None, recorded, staged: bool, timeout: float,
                 kind = oc.REQUEST
         except ImportError:
             pass
-        return None, None, {"kind": kind, "message": f"{type(exc).__name__}: {exc}"[:2000]}, started, None
+        return None, None, {"kind": kind, "message": f"{type(exc).__name__}: {exc}"}, started, None
     finally:
         cookies = getattr(session, "cookies", None)
         if cookies is not None:
@@ -212,7 +212,7 @@ def send_requests(
                         for i in idx:
                             results[i] = _call(s, requests_[i], recs[i], staged, timeout, follow_redirects)
 
-                    with ThreadPoolExecutor(max_workers=max(1, min(len(groups), 32))) as pool:
+                    with ThreadPoolExecutor(max_workers=max(1, len(groups))) as pool:
                         list(pool.map(run_group, groups.values()))
                 else:
                     results = [

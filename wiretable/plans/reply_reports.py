@@ -269,10 +269,8 @@ def request_load_by_host(requests: DataFrame) -> DataFrame:
         F.count(F.when(F.col("method") == "GET", 1)).alias("n_get"),
         F.count(F.when(F.col("method") == "POST", 1)).alias("n_post"),
     )
-    total = Window.partitionBy()
-    return per.withColumn("n_total", F.col("n_get") + F.col("n_post")).withColumn(
-        "share", F.col("n_total") / F.sum("n_total").over(total)
-    )
+    total = requests.agg(F.count(F.when(F.col("method").isin("GET", "POST"), 1))).scalar()
+    return per.withColumn("n_total", F.col("n_get") + F.col("n_post")).withColumn("share", F.col("n_total") / total)
 
 
 def agent_usage(requests: DataFrame, agents: DataFrame) -> DataFrame:
@@ -299,7 +297,7 @@ def delivery_payload_totals(deliveries: DataFrame, replies: DataFrame) -> DataFr
 
 
 def stale_state_report(fetch_state: DataFrame, replies: DataFrame, cutoff: Column) -> DataFrame:
-    refreshed = replies.filter(F.col("url").isNotNull() & (F.col("started_at") >= cutoff)).select("url")
+    refreshed = replies.filter(F.col("url").isNotNull() & (F.col("started_at") >= cutoff)).select("url").distinct()
     stale = fetch_state.filter(F.col("last_fetched_at") < cutoff).join(refreshed, "url", "left_anti")
     days = F.floor((F.unix_micros(cutoff) - F.unix_micros("last_fetched_at")) / F.lit(_MICROS_PER_DAY))
     return stale.select("url", "last_fetched_at", "last_status", days.cast("int").alias("days_stale"))

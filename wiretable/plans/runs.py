@@ -37,6 +37,17 @@ def _replies(spark: SparkSession, base: str, *cols: str, where=None) -> DataFram
     return distinct_replies(replies, *cols)
 
 
+def _reply_heads(spark: SparkSession, base: str, *cols: str, where=None) -> DataFrame:
+    """As `_replies`, but `response` has only the status and content type, so no body is
+    read or shuffled. The columns may hold no maps."""
+    replies = _t(spark, base, "replies")
+    if where is not None:
+        replies = replies.filter(where)
+    head = F.struct("response.status", "response.content_type")
+    heads = replies.withColumn("response", F.when(F.col("response").isNotNull(), head))
+    return heads.select("response_id", *cols).distinct()
+
+
 def _ok():
     return F.col("response.status") == 200
 
@@ -50,7 +61,7 @@ def _requests(spark: SparkSession, base: str, *cols: str) -> DataFrame:
 
 
 def classify_replies(spark: SparkSession, base: str) -> DataFrame:
-    return R.classify_replies(_replies(spark, base, "request_id", "response", "error"))
+    return R.classify_replies(_reply_heads(spark, base, "request_id", "response", "error"))
 
 
 def failure_log(spark: SparkSession, base: str) -> DataFrame:
@@ -72,11 +83,11 @@ def dedupe_replies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def outcome_counts_by_host(spark: SparkSession, base: str) -> DataFrame:
-    return R.outcome_counts_by_host(_replies(spark, base, "url", "response", "error"))
+    return R.outcome_counts_by_host(_reply_heads(spark, base, "url", "response", "error"))
 
 
 def status_counts_by_day(spark: SparkSession, base: str) -> DataFrame:
-    return R.status_counts_by_day(_replies(spark, base, "started_at", "response"))
+    return R.status_counts_by_day(_reply_heads(spark, base, "started_at", "response"))
 
 
 def latency_quantiles_by_endpoint(spark: SparkSession, base: str) -> DataFrame:
@@ -86,12 +97,12 @@ def latency_quantiles_by_endpoint(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_error_rate(spark: SparkSession, base: str) -> DataFrame:
-    return R.hourly_error_rate(_replies(spark, base, "started_at", "response", "error"))
+    return R.hourly_error_rate(_reply_heads(spark, base, "started_at", "response", "error"))
 
 
 def top_failing_endpoints(spark: SparkSession, base: str) -> DataFrame:
     return R.top_failing_endpoints(
-        _replies(spark, base, "request_id", "response", "error"),
+        _reply_heads(spark, base, "request_id", "response", "error"),
         _requests(spark, base, "endpoint_id"),
         _t(spark, base, "endpoints"),
     )
@@ -117,18 +128,18 @@ def orphan_replies(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_reply_per_request(spark: SparkSession, base: str) -> DataFrame:
     return R.latest_reply_per_request(
-        _replies(spark, base, "request_id", "attempt", "started_at", "response", "error")
+        _reply_heads(spark, base, "request_id", "attempt", "started_at", "response", "error")
     )
 
 
 def first_success_per_request(spark: SparkSession, base: str) -> DataFrame:
     return R.first_success_per_request(
-        _replies(spark, base, "request_id", "attempt", "started_at", "response", where=_ok())
+        _reply_heads(spark, base, "request_id", "attempt", "started_at", "response", where=_ok())
     )
 
 
 def attempts_until_success(spark: SparkSession, base: str) -> DataFrame:
-    return R.attempts_until_success(_replies(spark, base, "request_id", "response"))
+    return R.attempts_until_success(_reply_heads(spark, base, "request_id", "response"))
 
 
 def late_replies(spark: SparkSession, base: str, max_lag_seconds: int = 3600) -> DataFrame:
@@ -138,7 +149,7 @@ def late_replies(spark: SparkSession, base: str, max_lag_seconds: int = 3600) ->
 def reconcile_deliveries(spark: SparkSession, base: str) -> DataFrame:
     return R.reconcile_deliveries(
         _t(spark, base, "deliveries"),
-        _replies(spark, base, "request_id", "attempt", "started_at", "response"),
+        _reply_heads(spark, base, "request_id", "attempt", "started_at", "response"),
     )
 
 
@@ -154,12 +165,12 @@ def elapsed_outliers(spark: SparkSession, base: str) -> DataFrame:
 
 def endpoint_health_rolling(spark: SparkSession, base: str) -> DataFrame:
     return R.endpoint_health_rolling(
-        _replies(spark, base, "request_id", "started_at", "response"), _requests(spark, base, "endpoint_id")
+        _reply_heads(spark, base, "request_id", "started_at", "response"), _requests(spark, base, "endpoint_id")
     )
 
 
 def host_daily_availability(spark: SparkSession, base: str) -> DataFrame:
-    return R.host_daily_availability(_replies(spark, base, "url", "started_at", "response"))
+    return R.host_daily_availability(_reply_heads(spark, base, "url", "started_at", "response"))
 
 
 def latency_histogram_by_host(spark: SparkSession, base: str) -> DataFrame:
@@ -195,7 +206,7 @@ def decode_reply_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def charset_mix(spark: SparkSession, base: str) -> DataFrame:
-    return C.charset_mix(_replies(spark, base, "response", where=_ok()))
+    return C.charset_mix(_reply_heads(spark, base, "response", where=_ok()))
 
 
 def body_bytes_by_content_type(spark: SparkSession, base: str) -> DataFrame:
