@@ -104,11 +104,11 @@ def text_key(text: Column) -> Column:
 
 
 def _similarities(pairs: DataFrame, items: DataFrame, tables: WorkingTables) -> DataFrame:
-    """Add the exact similarity to pairs (a, b)."""
+    """Add the number of shared occurrences and the exact similarity to pairs (a, b)."""
     left = items.select(F.col("node").alias("a"), F.col("items").alias("items_a"))
     right = items.select(F.col("node").alias("b"), F.col("items").alias("items_b"))
-    shared = F.size(F.array_intersect("items_a", "items_b"))
-    return tables.save(pairs.join(left, "a").join(right, "b").select("a", "b", (shared / (F.size("items_a") + F.size("items_b") - shared)).alias("similarity")))
+    found = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("items_a", "items_b")))
+    return tables.save(found.select("a", "b", "shared", (F.col("shared") / (F.size("items_a") + F.size("items_b") - F.col("shared"))).alias("similarity")))
 
 
 def connected_components(edges: DataFrame, tables: WorkingTables) -> DataFrame:
@@ -126,21 +126,31 @@ def connected_components(edges: DataFrame, tables: WorkingTables) -> DataFrame:
 
 
 def _shared_bands(banded: DataFrame) -> DataFrame:
-    """Add the first text of each band; bands of a single text go."""
-    firsts = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    return banded.join(firsts, "band")
+    """Add the number of texts of each band; bands of a single text go."""
+    return banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band")
+
+
+def _with_centres(banded: DataFrame) -> DataFrame:
+    """Add the centre of each band: of its texts, the one that has most company in all its bands.
+
+    The more texts a text resembles, the more of its bands are crowded.
+    """
+    company = banded.groupBy("node").agg(F.sum("n").alias("company"))
+    centres = banded.join(company, "node").groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("centre"))
+    return banded.drop("n").join(centres, "band")
 
 
 def near_duplicate_nodes(texts: DataFrame, nodes: DataFrame, holders: DataFrame, tables: WorkingTables, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of distinct texts: (node, label) for each text that is linked to another one.
 
     `texts` has `id` and `text`, `nodes` the key of each text as `node` and its `bands`, and
-    `holders` one `id` for each node, whose row's text stands for all copies. In each band, all texts are compared with
-    the first one, which joins most classes. Then only texts of different classes that share a
-    band are left to compare. As one minus the similarity is a distance, those whose distances to
-    the band's first text are further apart than a link allows can't be linked, and are skipped.
+    `holders` one `id` for each node, whose row's text stands for all copies. In each band, all
+    texts are compared with its centre, which joins most classes. Then only texts of different
+    classes that share a band are left to compare. Two texts share at most what the centre has of
+    both, and outside of it no more than either has that some other text has too. Pairs for which
+    this is too little for a link are skipped.
     """
-    banded = tables.save(_shared_bands(nodes.select("node", F.explode("bands").alias("band")).distinct()))
+    banded = tables.save(_shared_bands(nodes.select("node", F.explode("bands").alias("band")).distinct()).drop("n"))
 
     @F.arrow_udf("array<long>")
     def items(texts: pa.Array) -> pa.Array:
@@ -154,25 +164,28 @@ def near_duplicate_nodes(texts: DataFrame, nodes: DataFrame, holders: DataFrame,
     # What no other candidate has can't be shared, so texts with much of it have no links.
     by_item = items_of.select("number", F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"), F.min("number").alias("number"))
     alone = by_item.filter("n = 1").groupBy("number").agg(F.count("*").alias("alone"))
-    linkable = items_of.join(alone, "number", "left").filter(F.coalesce("alone", F.lit(0)) <= (1 - similarity) * F.size("items") + 1e-9)
-    banded = tables.save(_shared_bands(banded.select("node", "band").join(linkable.select("node"), "node", "left_semi")))
+    linkable = items_of.join(alone, "number", "left").select("node", F.size("items").alias("size"), F.coalesce("alone", F.lit(0)).alias("alone"))
+    linkable = linkable.filter(F.col("alone") <= (1 - similarity) * F.col("size") + 1e-9)
+    banded = tables.save(_with_centres(_shared_bands(banded.join(linkable, "node"))))
 
-    to_first = _similarities(banded.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), items_of, tables)
-    links = to_first.filter(F.col("similarity") >= similarity)
+    to_centre = _similarities(banded.filter("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), items_of, tables)
+    links = to_centre.filter(F.col("similarity") >= similarity).select("a", "b")
     labels = connected_components(links, tables)
 
-    away = to_first.select(F.col("a").alias("first"), F.col("b").alias("node"), (1 - F.col("similarity")).alias("away"))
-    placed = banded.join(away, ["first", "node"], "left").join(labels, "node", "left")
-    placed = tables.save(placed.select("band", "node", "first", F.coalesce("away", F.lit(0.0)).alias("away"), F.coalesce("label", "node").alias("label")))
+    inside = to_centre.select(F.col("a").alias("centre"), F.col("b").alias("node"), "shared")
+    outside = (F.col("size") - F.col("alone") - F.col("shared")).alias("outside")
+    placed = banded.join(inside, ["centre", "node"]).join(labels, "node", "left")
+    placed = tables.save(placed.select("band", "node", "size", "shared", outside, F.coalesce("label", "node").alias("label")))
     # Whatever two classes a band holds, at least one of them isn't the band's largest.
     by_class = placed.groupBy("band", "label").agg(F.count("*").alias("n"))
     largest = by_class.groupBy("band").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("classes")).filter("classes > 1")
-    mixed = placed.join(largest, "band").filter("node != first")
+    mixed = placed.join(largest, "band")
     a, b = mixed.filter("label != largest").alias("a"), mixed.alias("b")
-    apart = F.abs(F.col("a.away") - F.col("b.away")) <= 1 - similarity + 1e-9
-    left = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.label") != F.col("b.label")) & apart)
+    most = F.least("a.shared", "b.shared") + F.least("a.outside", "b.outside")
+    enough = most * (1 + similarity) + 1e-6 >= similarity * (F.col("a.size") + F.col("b.size"))
+    left = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.label") != F.col("b.label")) & enough)
     pairs = left.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-    more = _similarities(pairs, items_of, tables).filter(F.col("similarity") >= similarity)
+    more = _similarities(pairs, items_of, tables).filter(F.col("similarity") >= similarity).select("a", "b")
     if more.isEmpty():
         return labels
     return connected_components(links.union(more), tables)
