@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wiretable.functions.typed import bound
+
 _ENTRY = "struct<src:int,name:string,lname:string,vals:array<string>>"
 
 
@@ -53,17 +55,18 @@ def merge_headers(*sources: Column) -> Column:
     (byte order), each list keeping its order; the highest-precedence source with any
     value for a name supplies all of them; values are joined with ', '.
     """
-    all_entries = F.array_sort(F.filter(F.concat(*sources), lambda e: F.size(e["vals"]) > 0))
-    names = F.array_distinct(F.transform(all_entries, lambda e: e["lname"]))
 
-    def one(name: Column) -> Column:
-        same = F.filter(all_entries, lambda e: e["lname"] == name)
-        best = F.array_min(F.transform(same, lambda e: e["src"]))
-        chosen = F.filter(same, lambda e: e["src"] == best)
-        values = F.flatten(F.transform(chosen, lambda e: e["vals"]))
-        return F.struct(name.alias("name"), F.array_join(values, ", ").alias("value"))
+    def merged(entries: Column) -> Column:
+        def one(name: Column) -> Column:
+            same = F.filter(entries, lambda e: e["lname"] == name)
+            # Entries are sorted by source first, so the best source leads.
+            chosen = F.filter(same, lambda e: e["src"] == same[0]["src"])
+            values = F.flatten(F.transform(chosen, lambda e: e["vals"]))
+            return F.struct(name.alias("name"), F.array_join(values, ", ").alias("value"))
+
+        return F.transform(F.array_distinct(F.transform(entries, lambda e: e["lname"])), one)
 
-    return F.transform(names, one)
+    return bound(F.array_sort(F.filter(F.concat(*sources), lambda e: F.size(e["vals"]) > 0)), merged)
 
 
 def header_value(merged: Column, name: str) -> Column:

@@ -13,6 +13,8 @@ syntax, trailing text, invalid UTF-8, a different shape, a value of another JSON
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,11 @@ _INT_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL_TYPES = (T.FloatType, T.DoubleType, T.DecimalType)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -67,14 +74,19 @@ def decode_json(body: Column, dtype: T.DataType | str) -> Column:
     text = body.cast("string")
     # Parsing "[" + body + "]" makes trailing text a syntax error and lets an array
     # of length one prove the body held exactly one JSON value.
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    value = F.try_element_at(items, F.lit(1))
+    parsed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
     empty = body.isNull() | (F.length(body) == 0)
-    ok = F.when(empty, F.lit(True)).otherwise(
-        F.coalesce(F.is_valid_utf8(text) & (F.size(items) == 1) & conforms(value, dtype), F.lit(False))
-    )
-    decoded = F.when(ok & ~empty, F.try_variant_get(value, "$", dtype.simpleString()))
-    return F.struct(ok.alias("ok"), decoded.alias("value"))
+
+    def checked(items: Column) -> Column:
+        value = F.try_element_at(items, F.lit(1))
+        fits = F.is_valid_utf8(text) & (F.size(items) == 1) & conforms(value, dtype)
+        return F.struct(F.coalesce(empty | fits, F.lit(False)).alias("ok"), value.alias("value"))
+
+    def decoded(x: Column) -> Column:
+        value = F.when(x["ok"] & ~empty, F.try_variant_get(x["value"], "$", dtype.simpleString()))
+        return F.struct(x["ok"].alias("ok"), value.alias("value"))
+
+    return bound(bound(parsed, checked), decoded)
 
 
 def top_level_keys(body: Column) -> Column:

@@ -261,14 +261,11 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def merge_fetch_state(fetch_state: DataFrame, replies: DataFrame, keep_response_id: bool = False) -> DataFrame:
-    """Upsert the newest reply per URL into the state table, one row per URL.
+def newest_replies(replies: DataFrame) -> DataFrame:
+    """What each URL's replies change in its state: ``url``, the newest one ``n``, their number ``n_new``.
 
-    ``replies`` must already hold each ``response_id`` once. The newest reply (latest
-    started_at, then larger id) updates status, ETag, body digest and fetch time when it
-    is newer than the state; ``fetch_count`` adds the number of replies. With
-    ``keep_response_id`` the state carries the newest reply's id in ``__rid``, so that
-    merging batch after batch breaks ties in time exactly as one merge would.
+    ``replies`` must hold each ``response_id`` once. The newest has the latest started_at,
+    then the larger id.
     """
     rows = replies.filter(F.col("url").isNotNull() & F.col("response").isNotNull())
     newest = F.max_by(
@@ -281,21 +278,27 @@ def merge_fetch_state(fetch_state: DataFrame, replies: DataFrame, keep_response_
         ),
         F.struct("started_at", "response_id"),
     )
-    per_url = rows.groupBy("url").agg(newest.alias("n"), F.count(F.lit(1)).alias("n_new"))
-    return apply_state_updates(fetch_state, per_url, keep_response_id)
+    return rows.groupBy("url").agg(newest.alias("n"), F.count(F.lit(1)).alias("n_new"))
+
+
+def combine_updates(updates: DataFrame) -> DataFrame:
+    """Fold several updates per URL, as ``newest_replies`` returns them, into one."""
+    return updates.groupBy("url").agg(F.max_by("n", F.struct("n.at", "n.rid")).alias("n"), F.sum("n_new").alias("n_new"))
 
 
-def apply_state_updates(fetch_state: DataFrame, per_url: DataFrame, keep_response_id: bool = False) -> DataFrame:
-    """Merge per-URL updates (``url``, ``n`` newest struct, ``n_new``) into the state."""
+def merge_fetch_state(fetch_state: DataFrame, replies: DataFrame) -> DataFrame:
+    """Upsert the newest reply per URL into the state table, one row per URL.
+
+    The newest reply updates status, ETag, body digest and fetch time when it is newer
+    than the state; ``fetch_count`` adds the number of replies.
+    """
+    return apply_state_updates(fetch_state, newest_replies(replies))
+
+
+def apply_state_updates(fetch_state: DataFrame, per_url: DataFrame) -> DataFrame:
+    """Merge one update per URL into the state. An ETag or digest that the newest reply lacks stays."""
     j = fetch_state.alias("s").join(per_url.alias("u"), "url", "full_outer")
-    later = F.col("u.n.at") > F.col("s.last_fetched_at")
-    if keep_response_id:
-        tie = (F.col("u.n.at") == F.col("s.last_fetched_at")) & (F.col("u.n.rid") > F.col("s.__rid"))
-        later = later | F.coalesce(tie, F.lit(False))
-    newer = F.col("u.n").isNotNull() & (F.col("s.last_fetched_at").isNull() | later)
-    extra = (
-        [F.when(newer, F.col("u.n.rid")).otherwise(F.col("s.__rid")).alias("__rid")] if keep_response_id else []
-    )
+    newer = F.col("u.n").isNotNull() & (F.col("s.last_fetched_at").isNull() | (F.col("u.n.at") > F.col("s.last_fetched_at")))
     return j.select(
         "url",
         F.col("s.endpoint_id").alias("endpoint_id"),
@@ -304,7 +307,6 @@ def apply_state_updates(fetch_state: DataFrame, per_url: DataFrame, keep_respons
         F.when(newer, F.coalesce(F.col("u.n.md5"), F.col("s.body_md5"))).otherwise(F.col("s.body_md5")).alias("body_md5"),
         F.when(newer, F.col("u.n.at")).otherwise(F.col("s.last_fetched_at")).alias("last_fetched_at"),
         (F.coalesce(F.col("s.fetch_count"), F.lit(0)) + F.coalesce(F.col("u.n_new"), F.lit(0))).cast("int").alias("fetch_count"),
-        *extra,
     )
 
 
