@@ -10,6 +10,7 @@ from wiretable.functions import outcomes as oc
 from wiretable.operators.fetch import request_struct, send_requests
 from wiretable.plans import fetch_jobs as J
 from wiretable.plans import runs
+from wiretable.plans.exports import save_binary_bodies
 from wiretable.sources.replay import ReplaySession
 from wiretable.sources.tables import new_run_dir, read_table
 
@@ -121,3 +122,13 @@ def test_fetch_positional_matches_rules(spark, data_dir, scale):
         else:
             want[q["request_id"]] = (url, status, "non_200", None, None)
     assert got == want
+
+
+def test_bodies_are_written_to_a_folder_named_by_a_uri(spark, tmp_path):
+    body = b"made-up image"
+    row = (7, "https://h.example/i.png", (200, "image/png", body))
+    df = spark.createDataFrame([row], "response_id long, url string, response struct<status:int,content_type:string,body:binary>")
+    for _ in range(2):
+        got = save_binary_bodies(df, f"file:{tmp_path}/bodies").collect()
+        assert [(x.response_id, x.n_bytes) for x in got] == [(7, len(body))]
+    assert [x.read_bytes() for x in tmp_path.rglob("*.png")] == [body]

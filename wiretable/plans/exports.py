@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,7 +24,8 @@ def _write_files(folder: str, suffix: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
-        filesystem, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+        is_uri = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", folder)
+        filesystem, root = fs.FileSystem.from_uri(folder) if is_uri else (fs.LocalFileSystem(), folder)
         filesystem.create_dir(root, recursive=True)
         for batch in batches:
             ids = batch.column("response_id").to_pylist()
@@ -33,7 +35,7 @@ def _write_files(folder: str, suffix: str):
                 path = f"{root.rstrip('/')}/{rid}{suffix}"
                 with filesystem.open_output_stream(path) as out:
                     out.write(body)
-                paths.append(path if "://" not in folder else folder.rstrip("/") + f"/{rid}{suffix}")
+                paths.append(f"{folder.rstrip('/')}/{rid}{suffix}")
             yield pa.RecordBatch.from_arrays(
                 [batch.column("response_id"), pa.array(paths, pa.string()), batch.column("n_bytes"), batch.column("body_md5")],
                 names=["response_id", "path", "n_bytes", "body_md5"],

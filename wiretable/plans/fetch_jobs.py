@@ -59,7 +59,7 @@ def call_and_store(
     outcome and decoded ``value``; request headers are never stored.
     """
     spark = calls.sparkSession
-    factory = session_factory or (ReplaySession if replay else None)
+    factory = session_factory or (ReplaySession if replay else default_session_factory)
     if factory is None:
         from wiretable.operators.fetch import default_session_factory
 
@@ -95,10 +95,11 @@ def fetch_get(
     num_partitions: int | None = None,
     max_per_host: int | None = None,
     attempt: int = 1,
+    timeout: float = 30.0,
 ) -> DataFrame:
     """GET every call (``request_id``, ``url_sent``, ``headers``); one row per call.
 
-    With ``replies`` given the calls are answered from the stored replies of
+    ``timeout`` is how many seconds a server may take to connect and to answer. With ``replies`` given the calls are answered from the stored replies of
     ``attempt`` instead of the network.
     """
     replay = replies is not None
@@ -107,7 +108,7 @@ def fetch_get(
     request = request_struct(F.lit("GET"), F.col("url_sent"), F.col("headers"))
     return call_and_store(
         calls, request, key="request_id", out_dir=out_dir, session_factory=session_factory,
-        replay=replay, num_partitions=num_partitions, max_per_host=max_per_host,
+        replay=replay, num_partitions=num_partitions, max_per_host=max_per_host, timeout=timeout,
     )
 
 
@@ -183,6 +184,7 @@ def post_deliveries(
     *,
     session_factory: Callable[[], object] | None = None,
     num_partitions: int | None = None,
+    timeout: float = 30.0,
 ) -> DataFrame:
     """POST job: send each delivery's body once, store receipts, return classified replies.
 
@@ -196,7 +198,7 @@ def post_deliveries(
     request = request_struct(F.lit("POST"), F.col("url_sent"), F.col("headers"), F.col("body"))
     return call_and_store(
         calls, request, key="delivery_id", out_dir=out_dir, session_factory=session_factory,
-        replay=replay, num_partitions=num_partitions,
+        replay=replay, num_partitions=num_partitions, timeout=timeout,
     )
 
 
@@ -282,6 +284,7 @@ def fetch_series_typed(
     Requests of both kinds whose endpoint has body kind ``json`` are called; a body
     that is not JSON of the declared type turns the row into ``error``/``decode``.
     """
+    from wiretable.operators.fetch import default_session_factory
     from wiretable.operators.responses import decode_typed_value
     from wiretable.plans.content_reports import SERIES_FIELDS, SERIES_TYPE
 
@@ -296,7 +299,7 @@ def fetch_series_typed(
         calls,
         request_struct(F.lit("GET"), F.col("url_sent"), F.col("headers")),
         keys=["request_id", "url_sent"],
-        session_factory=session_factory or (ReplaySession if replay else None),
+        session_factory=session_factory or (ReplaySession if replay else default_session_factory),
         recorded=F.col("recorded") if replay else None,
         follow_redirects=False if replay else None,
     )

@@ -291,7 +291,7 @@ def delivery_payload_totals(deliveries: DataFrame, replies: DataFrame) -> DataFr
     return paid.groupBy(F.upper(F.trim("payload.currency")).alias("currency")).agg(
         F.count(F.lit(1)).alias("n_deliveries"),
         F.sum("payload.amount").alias("total_amount"),
-        F.sum(F.coalesce(F.size("payload.lines"), F.lit(0))).cast("bigint").alias("n_lines"),
+        F.sum(F.greatest(F.size("payload.lines"), F.lit(0))).cast("bigint").alias("n_lines"),
         F.sum(qty).cast("bigint").alias("total_qty"),
     )
 

@@ -49,7 +49,7 @@ def with_balanced_weights(labelled: DataFrame) -> DataFrame:
     return labelled.join(weights, "label")
 
 
-def fit_soft_error_model(pages: DataFrame, model_path: str, seed: int = 17) -> PipelineModel:
+def fit_soft_error_model(pages: DataFrame, model_path: str) -> PipelineModel:
     """Fit on reviewed pages only and save the model to ``model_path``."""
     labelled = with_balanced_weights(pages.filter(F.col("label").isNotNull()))
     model = soft_error_pipeline().fit(labelled)
@@ -63,10 +63,10 @@ def score_pages(model: PipelineModel, pages: DataFrame) -> DataFrame:
     return scored.select("response_id", p.alias("p_soft_error"), (p >= 0.5).alias("is_soft_error"))
 
 
-def soft_error_classifier(replies: DataFrame, out_dir: str, seed: int = 17) -> DataFrame:
+def soft_error_classifier(replies: DataFrame, out_dir: str) -> DataFrame:
     """Train on reviewed pages, save the model, and score every page with the saved model."""
     pages = html_pages(replies)
-    model = fit_soft_error_model(pages, os.path.join(out_dir, "model"), seed)
+    model = fit_soft_error_model(pages, os.path.join(out_dir, "model"))
     return score_pages(model, pages)
 
 
