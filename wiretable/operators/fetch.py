@@ -1,7 +1,8 @@
 """The call stage: send one HTTP request per row from executors.
 
-Rows cross into Python once, as Arrow batches through ``mapInArrow``; each task opens one
-client session, makes its calls and closes the session when its partition is done. A
+Rows cross into Python once, as Arrow batches through ``mapInArrow``; each task opens its
+client sessions, makes its calls and closes the sessions when its partition is done. Replies
+are passed on as soon as they fill a batch of their own, so a task never holds many bodies. A
 bad row never fails the task: every exception becomes an ``error`` struct on that row,
 so the stage returns exactly one row per input row.
 
@@ -11,7 +12,10 @@ the key columns and the request struct travel into Python.
 
 from __future__ import annotations
 
+import queue
+import threading
 import time
+from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -63,6 +67,13 @@ FETCH_FIELDS = [
 _RECORDED = "__recorded"
 _REQUEST = "__request"
 _GROUP = "__group"
+_PARTITION = "__partition"
+
+#: Replies are passed on when they hold so many bytes, or are so many.
+REPLY_BYTES = 32 << 20
+REPLY_ROWS = 10_000
+#: With a cap per host, a task takes so many calls before it passes on the first one's result.
+CALLS_AHEAD = 512
 
 
 def request_struct(method: Column, url: Column, headers: Column | None = None, body: Column | None = None) -> Column:
@@ -113,7 +124,7 @@ def _call(session, request: dict | None, recorded, staged: bool, timeout: float,
             allow_redirects=follow,
         )
         elapsed = int((time.monotonic() - t0) * 1000)
-        reply_headers = {k: [v] for k, v in resp.headers.items()}
+        reply_headers = [(k, [v]) for k, v in resp.headers.items()]
         response = {
             "status": int(resp.status_code),
             "content_type": resp.headers.get("content-type"),
@@ -143,6 +154,68 @@ def _arrow_type(field: T.StructField) -> pa.DataType:
     return to_arrow_type(field.dataType)
 
 
+def _side_by_side(calls: Iterator[tuple], call: Callable, new_session: Callable) -> Iterator[tuple]:
+    """Make the calls of one group in turn and those of different groups at once.
+
+    ``calls`` are pairs of group and row. Results come in the order in which calls end.
+    """
+    waiting: dict[str, deque] = {}
+    idle: list = []
+    done: queue.SimpleQueue = queue.SimpleQueue()
+    lock = threading.Lock()
+
+    def run_group(group: str) -> None:
+        try:
+            with lock:
+                session = idle.pop() if idle else None
+            session = session or new_session()
+            while True:
+                with lock:
+                    if not waiting[group]:
+                        del waiting[group]
+                        idle.append(session)
+                        return
+                    row = waiting[group].popleft()
+                done.put(call(session, row))
+        except Exception as exc:
+            done.put(exc)
+
+    def next_result() -> tuple:
+        result = done.get()
+        if isinstance(result, Exception):
+            raise result
+        return result
+
+    with ThreadPoolExecutor(max_workers=CALLS_AHEAD) as pool:
+        ahead = 0
+        for group, row in calls:
+            if ahead == CALLS_AHEAD:
+                yield next_result()
+                ahead -= 1
+            with lock:
+                starts = group not in waiting
+                waiting.setdefault(group, deque()).append(row)
+            if starts:
+                pool.submit(run_group, group)
+            ahead += 1
+        for _ in range(ahead):
+            yield next_result()
+
+
+def _deal_groups(calls: DataFrame, n: int) -> DataFrame:
+    """Keep each group in one partition, and large groups out of the partitions of others.
+
+    A group with more than an ``n``-th of all calls gets a partition of its own; there are
+    fewer than ``n`` of these. They come last, so they don't take the cores of the others.
+    """
+    least = calls.count() / n
+    large = [r[0] for r in calls.groupBy(_GROUP).count().filter(F.col("count") > least).select(_GROUP).collect()]
+    own = calls.sparkSession.createDataFrame([(g, n + k) for k, g in enumerate(large)], f"{_GROUP} string, {_PARTITION} int")
+    shared = F.pmod(F.hash(_GROUP), F.lit(n))
+    dealt = calls.join(F.broadcast(own), _GROUP, "left").withColumn(_PARTITION, F.coalesce(_PARTITION, shared))
+    return dealt.repartitionById(n + len(large), F.col(_PARTITION)).drop(_PARTITION)
+
+
 def send_requests(
     df: DataFrame,
     request: Column,
@@ -163,7 +236,8 @@ def send_requests(
     call. ``num_partitions`` spreads the calls round-robin, which also caps concurrent
     calls at that number. ``max_per_host`` caps calls in flight to any one host across the
     cluster: each host's rows land in at most that many groups, each group is called in
-    sequence by one thread, and groups of other hosts run on their own threads.
+    sequence by one thread, and groups of other hosts run on their own threads. Groups with
+    many calls get tasks of their own, for which the calls are counted first.
 
     The result is lazy: every action on it calls again, and so does a sort, whose
     sampling pass is an action of its own. Write it out (as the call jobs do) before
@@ -179,7 +253,7 @@ def send_requests(
     calls = df.select(*cols)
     if max_per_host is not None:
         n = num_partitions or calls.sparkSession.sparkContext.defaultParallelism
-        calls = calls.repartition(n, F.col(_GROUP))
+        calls = _deal_groups(calls, n)
     elif num_partitions is not None:
         calls = calls.repartition(num_partitions)
 
@@ -188,6 +262,22 @@ def send_requests(
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f)) for f in out_schema.fields])
     threaded = max_per_host is not None
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            columns = [batch.column(c) for c in (*keys, _REQUEST, *([_RECORDED] if staged else []))]
+            for i in range(batch.num_rows):
+                row = [c[i].as_py() for c in columns]
+                yield batch.column(_GROUP)[i].as_py() if threaded else None, row
+
+    def call(session, row: list) -> tuple:
+        request_, rec = row[len(keys)], row[-1] if staged else None
+        return (*row[: len(keys)], *_call(session, request_, rec, staged, timeout, follow_redirects))
+
+    def to_batch(results: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(values, type=f.type) for values, f in zip(zip(*results), arrow_schema)], schema=arrow_schema
+        )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sessions: list = []
 
@@ -197,35 +287,21 @@ def send_requests(
             return s
 
         try:
-            main = None if threaded else new_session()
-            for batch in batches:
-                requests_ = batch.column(_REQUEST).to_pylist()
-                recs = batch.column(_RECORDED).to_pylist() if staged else [None] * batch.num_rows
-                if threaded:
-                    groups: dict[str, list[int]] = {}
-                    for i, g in enumerate(batch.column(_GROUP).to_pylist()):
-                        groups.setdefault(g, []).append(i)
-                    results: list = [None] * batch.num_rows
-
-                    def run_group(idx: list[int]) -> None:
-                        s = new_session()
-                        for i in idx:
-                            results[i] = _call(s, requests_[i], recs[i], staged, timeout, follow_redirects)
-
-                    with ThreadPoolExecutor(max_workers=max(1, len(groups))) as pool:
-                        list(pool.map(run_group, groups.values()))
-                else:
-                    results = [
-                        _call(main, requests_[i], recs[i], staged, timeout, follow_redirects)
-                        for i in range(batch.num_rows)
-                    ]
-                arrays = [batch.column(k) for k in keys]
-                for pos, name in enumerate(("response", "reply_headers", "error", "started_at", "elapsed_ms")):
-                    values = [r[pos] for r in results]
-                    if name == "reply_headers":
-                        values = [None if v is None else list(v.items()) for v in values]
-                    arrays.append(pa.array(values, type=arrow_schema.field(name).type))
-                yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+            if threaded:
+                results = _side_by_side(rows(batches), call, new_session)
+            else:
+                main = new_session()
+                results = (call(main, row) for _, row in rows(batches))
+            held, size = [], 0
+            for result in results:
+                held.append(result)
+                response = result[len(keys)]
+                size += len(response["body"]) if response else 0
+                if size >= REPLY_BYTES or len(held) >= REPLY_ROWS:
+                    yield to_batch(held)
+                    held, size = [], 0
+            if held:
+                yield to_batch(held)
         finally:
             for s in sessions:
                 try:

@@ -38,7 +38,7 @@ def decode_text_value(df: DataFrame, response: str = "response") -> DataFrame:
     body = F.col(response)["body"]
     ok = F.col("outcome") == oc.OK
     decoded = decode_body(F.when(ok, body), charset_param(F.col(response)["content_type"]))
-    bad = ok & decoded["unknown"]
+    bad = ok & F.col("__decoded.unknown")
     return (
         df.withColumn("__decoded", decoded)
         .withColumns(
@@ -67,7 +67,7 @@ def decode_typed_value(df: DataFrame, response_type: T.DataType | str, response:
     if isinstance(response_type, T.BinaryType):
         return df.withColumn("value", F.when(ok & (F.length(body) > 0), body))
     decoded = decode_json(F.when(ok, body), response_type)
-    bad = ok & ~decoded["ok"]
+    bad = ok & ~F.col("__decoded.ok")
     return (
         df.withColumn("__decoded", decoded)
         .withColumns(

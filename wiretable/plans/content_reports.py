@@ -88,13 +88,13 @@ def decode_reply_typed(replies: DataFrame, requests: DataFrame, endpoints: DataF
     series = decode_json(F.when(kind == "json", body_col()), SERIES_TYPE)
     counts = decode_json(F.when(kind == "map", body_col()), COUNTS_TYPE)
     ints = decode_json(F.when(kind == "ints", body_col()), INTS_TYPE)
-    ok = F.when(kind == "json", series["ok"]).when(kind == "map", counts["ok"]).otherwise(ints["ok"])
-    out = rows.select("response_id", "body_kind", ok.alias("ok"), series["value"].alias("s"),
-                      counts["value"].alias("counts"), ints["value"].alias("ints"))
+    # Each body is decoded here, once; the flag and the values are taken from the result.
+    out = rows.select("response_id", "body_kind", series.alias("series"), counts.alias("map"), ints.alias("array"))
     return out.select(
-        "response_id", "body_kind", "ok",
-        *[F.col("s")[f].alias(f) for f in SERIES_FIELDS],
-        "counts", "ints",
+        "response_id", "body_kind",
+        F.when(kind == "json", F.col("series.ok")).when(kind == "map", F.col("map.ok")).otherwise(F.col("array.ok")).alias("ok"),
+        *[F.col("series.value")[f].alias(f) for f in SERIES_FIELDS],
+        F.col("map.value").alias("counts"), F.col("array.value").alias("ints"),
     )
 
 
@@ -139,9 +139,9 @@ def decode_error_report(replies: DataFrame, requests: DataFrame, endpoints: Data
     for ddl, ok in checks.items():
         json_ok = F.when(F.col("response_type") == ddl, ok).otherwise(json_ok)
     reason = F.when(kind.isin(*json_kinds), F.when(~json_ok, F.lit("bad_json"))).otherwise(text_reason)
-    return rows.select("response_id", "request_id", "body_kind", reason.alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
+    # Exploding keeps rows with a reason; a filter would work out every reason twice.
+    found = F.explode(F.array_compact(F.array(reason)))
+    return rows.select("response_id", "request_id", "body_kind", found.alias("reason"))
 
 
 RECEIPT_TYPE = "struct<n_bytes:bigint,md5:string>"

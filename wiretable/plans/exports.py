@@ -15,9 +15,9 @@ from wiretable.plans.reply_reports import status_col
 
 
 def _write_files(folder: str, suffix: str):
-    """Per task: write each body to ``<folder>/<response_id><suffix>`` and list it.
+    """Per task: write each body to ``<folder>/<part>/<response_id><suffix>`` and list it.
 
-    Paths depend only on the response id, so a rerun overwrites the same files.
+    The last three digits of the id name the part, so no folder holds all files. Paths depend only on the response id, so a rerun overwrites the same files.
     The folder may be any filesystem pyarrow can open (local, HDFS, object stores).
     """
 
@@ -26,16 +26,20 @@ def _write_files(folder: str, suffix: str):
 
         is_uri = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", folder)
         filesystem, root = fs.FileSystem.from_uri(folder) if is_uri else (fs.LocalFileSystem(), folder)
-        filesystem.create_dir(root, recursive=True)
+        parts: set[str] = set()
         for batch in batches:
             ids = batch.column("response_id").to_pylist()
             bodies = batch.column("body").to_pylist()
             paths = []
             for rid, body in zip(ids, bodies):
-                path = f"{root.rstrip('/')}/{rid}{suffix}"
+                part = f"{rid % 1000:03d}"
+                if part not in parts:
+                    filesystem.create_dir(f"{root.rstrip('/')}/{part}", recursive=True)
+                    parts.add(part)
+                path = f"{root.rstrip('/')}/{part}/{rid}{suffix}"
                 with filesystem.open_output_stream(path) as out:
                     out.write(body)
-                paths.append(f"{folder.rstrip('/')}/{rid}{suffix}")
+                paths.append(f"{folder.rstrip('/')}/{part}/{rid}{suffix}")
             yield pa.RecordBatch.from_arrays(
                 [batch.column("response_id"), pa.array(paths, pa.string()), batch.column("n_bytes"), batch.column("body_md5")],
                 names=["response_id", "path", "n_bytes", "body_md5"],

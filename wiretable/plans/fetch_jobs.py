@@ -13,12 +13,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wiretable.functions import outcomes as oc
 from wiretable.functions.headers import first_header_value
 from wiretable.functions.urls import expand_named, expand_positional, host_of
-from wiretable.operators.fetch import request_struct, send_requests
-from wiretable.operators.responses import classify_responses, decode_text_value, failure_log
+from wiretable.operators.fetch import default_session_factory, request_struct, send_requests
+from wiretable.operators.responses import classify_responses, decode_typed_value, failure_log
 from wiretable.sources.replay import ReplaySession, recorded_replies
 
 RESULT_COLUMNS = ["url_sent", "status", "outcome", "error_kind", "value"]
@@ -52,18 +53,16 @@ def call_and_store(
     num_partitions: int | None = None,
     max_per_host: int | None = None,
     timeout: float = 30.0,
+    response_type: T.DataType | str = "string",
 ) -> DataFrame:
     """Call, write the reply table and the failure table, return the classified replies.
 
     The reply table keeps the raw response (status, content type, body) next to the
-    outcome and decoded ``value``; request headers are never stored.
+    outcome and ``value``, the body decoded as ``response_type``: text, ``binary`` as it
+    came, or JSON of any other type. Request headers are never stored.
     """
     spark = calls.sparkSession
     factory = session_factory or (ReplaySession if replay else default_session_factory)
-    if factory is None:
-        from wiretable.operators.fetch import default_session_factory
-
-        factory = default_session_factory
     if not replay and num_partitions is None and max_per_host is None:
         # Real calls wait on the network: spread them over every core of the cluster.
         num_partitions = spark.sparkContext.defaultParallelism
@@ -78,7 +77,7 @@ def call_and_store(
         timeout=timeout,
         follow_redirects=False if replay else None,
     )
-    classified = decode_text_value(classify_responses(fetched))
+    classified = decode_typed_value(classify_responses(fetched), response_type)
     reply_path = os.path.join(out_dir, "replies")
     classified.write.mode("errorifexists").parquet(reply_path)
     stored = spark.read.parquet(reply_path)
@@ -96,11 +95,13 @@ def fetch_get(
     max_per_host: int | None = None,
     attempt: int = 1,
     timeout: float = 30.0,
+    response_type: T.DataType | str = "string",
 ) -> DataFrame:
     """GET every call (``request_id``, ``url_sent``, ``headers``); one row per call.
 
-    ``timeout`` is how many seconds a server may take to connect and to answer. With ``replies`` given the calls are answered from the stored replies of
-    ``attempt`` instead of the network.
+    ``value`` is the body decoded as ``response_type``. ``timeout`` is how many seconds a
+    server may take to connect and to answer. With ``replies`` given the calls are answered
+    from the stored replies of ``attempt`` instead of the network.
     """
     replay = replies is not None
     if replay:
@@ -109,6 +110,7 @@ def fetch_get(
     return call_and_store(
         calls, request, key="request_id", out_dir=out_dir, session_factory=session_factory,
         replay=replay, num_partitions=num_partitions, max_per_host=max_per_host, timeout=timeout,
+        response_type=response_type,
     )
 
 
@@ -184,7 +186,9 @@ def post_deliveries(
     *,
     session_factory: Callable[[], object] | None = None,
     num_partitions: int | None = None,
+    max_per_host: int | None = None,
     timeout: float = 30.0,
+    response_type: T.DataType | str = "string",
 ) -> DataFrame:
     """POST job: send each delivery's body once, store receipts, return classified replies.
 
@@ -198,7 +202,8 @@ def post_deliveries(
     request = request_struct(F.lit("POST"), F.col("url_sent"), F.col("headers"), F.col("body"))
     return call_and_store(
         calls, request, key="delivery_id", out_dir=out_dir, session_factory=session_factory,
-        replay=replay, num_partitions=num_partitions, timeout=timeout,
+        replay=replay, num_partitions=num_partitions, max_per_host=max_per_host, timeout=timeout,
+        response_type=response_type,
     )
 
 
@@ -284,31 +289,14 @@ def fetch_series_typed(
     Requests of both kinds whose endpoint has body kind ``json`` are called; a body
     that is not JSON of the declared type turns the row into ``error``/``decode``.
     """
-    from wiretable.operators.fetch import default_session_factory
-    from wiretable.operators.responses import decode_typed_value
     from wiretable.plans.content_reports import SERIES_FIELDS, SERIES_TYPE
 
     series = endpoints.filter(F.col("body_kind") == "json").select("endpoint_id")
     calls = positional_calls(positional_requests.join(series, "endpoint_id", "left_semi")).unionByName(
         named_calls(named_requests.join(series, "endpoint_id", "left_semi"))
     )
-    replay = replies is not None
-    if replay:
-        calls = with_replay(calls, replies, "request_id")
-    fetched = send_requests(
-        calls,
-        request_struct(F.lit("GET"), F.col("url_sent"), F.col("headers")),
-        keys=["request_id", "url_sent"],
-        session_factory=session_factory or (ReplaySession if replay else default_session_factory),
-        recorded=F.col("recorded") if replay else None,
-        follow_redirects=False if replay else None,
-    )
-    typed = decode_typed_value(classify_responses(fetched), SERIES_TYPE)
-    path = os.path.join(out_dir, "replies")
-    typed.write.parquet(path)
-    stored = calls.sparkSession.read.parquet(path)
-    failure_log(stored, ["request_id", "url_sent"]).write.parquet(os.path.join(out_dir, "failures"))
-    return stored.select("request_id", "outcome", "error_kind", *[F.col("value")[f].alias(f) for f in SERIES_FIELDS])
+    got = fetch_get(calls, replies, out_dir, session_factory=session_factory, response_type=SERIES_TYPE)
+    return got.select("request_id", "outcome", "error_kind", *[F.col("value")[f].alias(f) for f in SERIES_FIELDS])
 
 
 def conditional_refetch(

@@ -4,7 +4,8 @@ Every job reads ``<base>/<table>.parquet`` and returns a DataFrame. Jobs that ca
 endpoints replay the stored ``replies`` table instead of the network (the reply of the
 same request id and attempt answers each call), which makes reruns deterministic;
 pass a ``session_factory`` to the underlying plans to call real servers. Jobs that
-write tables put them in a fresh folder under the session's ``spark.checkpoint.dir``.
+write tables put them in a fresh folder under the session's ``spark.checkpoint.dir``;
+those with an ``out_dir`` write there if it is given, and a rerun replaces its own files.
 """
 
 from __future__ import annotations
@@ -272,8 +273,8 @@ def merge_fetch_state(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def export_decoded_pages(spark: SparkSession, base: str) -> DataFrame:
-    path = new_run_dir(spark, "export_decoded_pages")
+def export_decoded_pages(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    path = out_dir or new_run_dir(spark, "export_decoded_pages")
     return C.export_decoded_pages(_replies(spark, base, "url", "response", "started_at", where=_ok()), path)
 
 
@@ -413,7 +414,7 @@ def soft_error_classifier(spark: SparkSession, base: str) -> DataFrame:
     return classify(_replies(spark, base, "response", "soft_error", where=_ok()), new_run_dir(spark, "soft_error_classifier"))
 
 
-def save_binary_bodies(spark: SparkSession, base: str) -> DataFrame:
+def save_binary_bodies(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     from wiretable.plans.exports import save_binary_bodies as save
 
-    return save(_replies(spark, base, "response", where=_ok()), new_run_dir(spark, "save_binary_bodies"))
+    return save(_replies(spark, base, "response", where=_ok()), out_dir or new_run_dir(spark, "save_binary_bodies"))
