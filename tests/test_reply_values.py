@@ -129,3 +129,17 @@ def test_a_rerun_into_the_same_folder_replaces_its_files(spark, data_dir, tmp_pa
     for _ in range(2):
         written = runs.save_binary_bodies(spark, f"{data_dir}/sf0.001", str(tmp_path)).count()
         assert len(list((tmp_path / "files").rglob("*.png"))) == written > 0
+
+
+def test_exported_pages_are_the_decoded_ones(spark, data_dir, tmp_path):
+    base = f"{data_dir}/odd"
+    want = {}
+    for r in brute.distinct_replies(base):
+        response = r["response"] or {}
+        media = (response.get("content_type") or "").split(";")[0].strip().lower()
+        if response.get("status") == 200 and response["body"] is not None and r["url"] and media == "text/html":
+            want[r["response_id"]] = brute.decode(response["body"], brute.charset_of(response["content_type"]))[0]
+    for _ in range(2):
+        rows = runs.export_decoded_pages(spark, base, str(tmp_path / "pages")).collect()
+        assert len(rows) == len({r.response_id for r in rows})
+        assert {r.response_id: r.text for r in rows if r.response_id in want} == {k: v for k, v in want.items() if v is not None}

@@ -331,7 +331,8 @@ def export_decoded_pages(replies: DataFrame, table_path: str | None = None) -> D
     if table_path is None:
         return pages
     (
-        pages.repartition("host", "day")
+        # Gathers each host and day but splits the large ones over several tasks.
+        pages.hint("rebalance", "host", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("host", "day")
