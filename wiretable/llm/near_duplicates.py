@@ -192,9 +192,10 @@ def near_duplicate_nodes(texts: DataFrame, nodes: DataFrame, holders: DataFrame,
 
 
 def near_duplicate_classes(df: DataFrame, id_column: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
-    """The near-duplicate class of each row: the id column, `text_key` and `class_id`.
+    """The near-duplicate class of each row: the id column, `text_key`, `class_key` and `class_id`.
 
-    `class_id` is the least id of all rows in the class. Rows with equal texts share a class,
+    `class_key` is the least text key of the class and its own; `class_id`, for display, is the
+    least id of all rows in the class, which other classes can have too if ids repeat or are NULL. Rows with equal texts share a class,
     also if the texts have no words; other texts without words are alone. Rows with NULL text
     are classes of their own with their own id. NULL ids are ignored in the minimum. One row
     comes back for each row of `df`, repeated ones included.
@@ -211,8 +212,8 @@ def near_duplicate_classes(df: DataFrame, id_column: str, text: str, similarity:
     labels = near_duplicate_nodes(df.select(F.col(id_column).alias("id"), F.col(text).alias("text")), nodes, holders, tables, similarity)
     least = tables.save(holders.join(labels, "node", "left").select("node", "id", F.coalesce("label", "node").alias("label")))
     of_class = least.groupBy("label").agg(F.min("id").alias("class_id"))
-    found = signed.join(least.join(of_class, "label").select("node", "class_id"), "node", "left")
-    return found.select(F.col("id").alias(id_column), F.col("node").alias("text_key"), F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"))
+    found = signed.join(least.join(of_class, "label").select("node", "label", "class_id"), "node", "left")
+    return found.select(F.col("id").alias(id_column), F.col("node").alias("text_key"), F.col("label").alias("class_key"), F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"))
 
 
 def drop_near_duplicates(df: DataFrame, id_column: str, text: str, similarity: float = SIMILARITY) -> DataFrame:
@@ -222,7 +223,7 @@ def drop_near_duplicates(df: DataFrame, id_column: str, text: str, similarity: f
     key, and of repeated rows one. Rows with NULL text stay.
     """
     classes = near_duplicate_classes(df, id_column, text, similarity).filter("text_key is not null")
-    kept = classes.groupBy("class_id").agg(F.min(F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), "text_key")).alias("kept")).select("kept.id", "kept.text_key")
+    kept = classes.groupBy("class_key").agg(F.min(F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), "text_key")).alias("kept")).select("kept.id", "kept.text_key")
     key = text_key(F.col(text))
     texts = df.filter(F.col(text).isNotNull())
     rows = texts.join(kept, texts[id_column].eqNullSafe(kept["id"]) & (key == kept["text_key"]), "left_semi")
