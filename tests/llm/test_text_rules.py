@@ -56,11 +56,24 @@ def test_secrets_are_scanned_once_per_content_and_rule_version(spark, tmp_path):
         assert found[3] == found[4] == []
         # Two contents under four rules, also after the second run.
         assert spark.read.parquet(ledger).count() == 8
-    changed = (*secret_scan.RULES[:-1], secret_scan.SecretRule("private_key", "é", version=2))
+    changed = (*secret_scan.RULES[:-1], secret_scan.SecretRule("private_key", "é", version=secret_scan.RULES[-1].version + 1))
     assert secret_scan.scan_versions(df, "text", ledger, changed).filter("id = 1").first().secrets[1].kind == "private_key"
     assert spark.read.parquet(ledger).count() == 10
 
 
+def test_nothing_of_a_private_key_is_left(spark, tmp_path):
+    # Made up for the test: random-looking lines that are no real key.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = ["MIIx" + "Ab3/+Zq9" * 7 + "Qw12"] * 30 + ["Zz9Q=="]
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    keys = [sep.join([begin, *head, *body, *last]) for sep in ("\n", "\r\n", "\\n") for head in ([], fields) for last in ([end], [])]
+    keys += [" ".join([begin, *body, end]), f"{begin}\nMIIx"]
+    df = spark.createDataFrame([(k, f"Before {x}\nand after it.") for k, x in enumerate(keys)], "id int, text string")
+    found = secret_scan.scan_versions(df, "text", f"{tmp_path}/{uuid.uuid4().hex}")
+    texts = [x[0] for x in found.select(secret_scan.redact(F.col("text"), F.col("secrets"))).collect()]
+    assert texts == ["Before [secret]\nand after it."] * len(keys)
+
+
 def test_passages_equal_a_search_for_every_window(spark):
     words = [f"w{k}" for k in range(40)]
     items = spark.createDataFrame([(1, " ".join(words[:15])), (2, "Short é item"), (3, None), (4, "...")], "item long, text string")

@@ -29,11 +29,18 @@ class SecretRule(NamedTuple):
     version: int = 1
 
 
+_BREAK, _SPACE, _BASE64 = r"(?:[\r\n]|\\[nr])", r"(?:\s|\\[nr])", "[A-Za-z0-9+/=]"
+#: A key up to its END line; without one, its header fields and all base64 that follows. Line
+#: breaks can be escaped. The last line of base64 can be short if nothing else stands in it.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:{_SPACE}++[A-Za-z-]++:\x20[^\r\n\\]*+)*+(?:{_SPACE}++{_BASE64}{{20,}}+)*+(?:{_SPACE}*?{_BREAK}{_SPACE}*+{_BASE64}++(?=[ \t]*+(?:{_BREAK}|\z)))?+)"
+)
 RULES = (
     SecretRule("assign", r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 6, 2),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY, version=2),
 )
 SPANS = "array<struct<start:int,end:int>>"
 
