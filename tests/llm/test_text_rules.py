@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from wiretable.llm import decontamination, html_text, secret_scan, url_rules
+from wiretable.llm import decontamination, html_text, queries, secret_scan, url_rules
 
 RULES = [url_rules.UrlRule("block", "net"), url_rules.UrlRule("allow", "example.net", "/en/"), url_rules.UrlRule("block", "example.net", "/en/old")]
 
@@ -87,6 +87,15 @@ def test_passages_equal_a_search_for_every_window(spark):
     assert sorted(x.id for x in kept.collect()) == [1, 4, 5, 6]
 
 
+def test_passages_of_items_without_id_count(spark, tmp_path):
+    passage = " ".join(f"w{k}" for k in range(12))
+    spark.createDataFrame([(1, passage), (2, "other words")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(None, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert {x.doc_id: (x.n_hit, x.contaminated) for x in queries.benchmark_passages(spark, str(tmp_path)).collect()} == {1: (12, True), 2: (0, False)}
+    docs, items = (spark.read.parquet(f"{tmp_path}/{t}.parquet") for t in ("documents", "benchmark"))
+    assert [x.doc_id for x in decontamination.drop_contaminated(docs, "doc_id", "text", items, "item_id", "text").collect()] == [2]
+
+
 def test_words_are_runs_of_digits_letters_and_non_ascii(spark):
     text = "Ab-c9 ÉÀ_x\n漢字!"
     row = spark.createDataFrame([(text,)], "text string").select(decontamination.text_words(F.col("text"))).first()

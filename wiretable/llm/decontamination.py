@@ -86,7 +86,7 @@ def find_passages(docs: DataFrame, id_column: str, text: str, items: DataFrame,
 
 def drop_contaminated(docs: DataFrame, id_column: str, text: str, items: DataFrame, item_id: str, item_text: str, size: int = WINDOW) -> DataFrame:
     """Keep the rows, with all their columns, in whose text no window of a test item occurs."""
-    found = find_passages(docs, id_column, text, items, item_id, item_text, size).filter(F.size("items") > 0).select(F.col(id_column).alias("_id"), "text_key").distinct()
+    found = find_passages(docs, id_column, text, items, item_id, item_text, size).filter(F.size("starts") > 0).select(F.col(id_column).alias("_id"), "text_key").distinct()
     return docs.join(found, docs[id_column].eqNullSafe(found["_id"]) & (F.md5(docs[text]) == found["text_key"]), "left_anti")
 
 

@@ -72,7 +72,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         n_hit.alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        (F.size("items") > 0).alias("contaminated"),
+        (n_hit > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"),
     )
 
