@@ -43,6 +43,15 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert "No" not in texts[0] and texts[1:3] == ["", ""]
 
 
+def test_articles_are_found_without_their_mark(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").select("html", F.regexp_replace("html", "</?article[^>]*>", "").alias("bare"))
+    rows = pages.select("html", html_text.main_text(F.col("html")).alias("text"), html_text.main_text(F.col("bare")).alias("bare")).collect()
+    for x in rows:
+        article = re.search("<article>(.*)</article>", x.html, re.S)[1]
+        wanted = [b.text for b in html_text.page_blocks(article)]
+        assert x.text == x.bare == "\n\n".join(wanted)
+
+
 #: Made up for the test; none of these is a real credential.
 SECRET = 'x token: "abcdef12" é AKIA' + "A1" * 8 + " " + "0a" * 12 + " password=abc"
 

@@ -1,8 +1,9 @@
 """Main text of web pages by two passes of block rules.
 
-A page is cut into blocks. The first pass decides blocks by what they stand in, their share of
-link text and their share of stop words; short ones stay open. In the second pass these take the
-label of the nearest decided blocks before and after them.
+A page is cut into blocks, and those in menus, forms, notices and the like are left out. The first
+pass decides the others by their share of link text and of stop words; short ones and those with
+few stop words stay open. In the second pass these take the label of the nearest decided blocks
+before and after them. Marked articles follow the same rules as pages without the mark.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ ASIDE_NAMES = frozenset(
     "login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Of these, words that the layout around a whole page can have too, as in `has-sidebar`.
+LAYOUT_NAMES = frozenset("menu nav navbar navigation search share sharing sidebar social toolbar widget".split())
+#: What readers wrote; an article element in it isn't the page's.
+REPLIES = frozenset("comment comments disqus respond".split())
 #: Frequent words of English, German, French, Spanish, Italian, Portuguese and Dutch.
 STOP_WORDS = frozenset(
     "the of and to in a is that it for was on as with be by this are from or an at not have "
@@ -44,26 +49,44 @@ STOP_WORDS = frozenset(
 )
 
 
-class Block(NamedTuple):
-    """`place` is aside, article or open."""
+class Place(NamedTuple):
+    """Whether an element is in an article, and the elements around it that aren't part of one."""
+
+    article: bool = False
+    asides: tuple[Aside, ...] = ()
+
+
+class Aside(NamedTuple):
+    """`layout` if it can also hold the whole page, `replies` if readers wrote it."""
 
+    number: int
+    layout: bool
+    replies: bool
+
+
+class Block(NamedTuple):
     text: str
     link_chars: int
-    place: str
+    aside: bool
     heading: bool
 
 
-def page_blocks(html: str) -> Iterator[Block]:
+def page_blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, character references decoded, white space joined."""
-    opened: list[tuple[str, str]] = []
+    found = list(_placed_blocks(html))
+    return [Block(text, links, bool(place.asides), heading) for text, links, place, heading in found]
+
+
+def _placed_blocks(html: str) -> Iterator[tuple[str, int, Place, bool]]:
+    opened: list[tuple[str, Place]] = []
     parts: list[str] = []
     links = at = 0
     heading = False
 
-    def block() -> Iterator[Block]:
+    def block() -> Iterator[tuple[str, int, Place, bool]]:
         text = " ".join("".join(parts).split())
         if text:
-            yield Block(text, links, opened[-1][1] if opened else "open", heading)
+            yield text, links, opened[-1][1] if opened else Place(), heading
 
     while at < len(html):
         found = MARKUP.search(html, at)
@@ -92,48 +115,49 @@ def page_blocks(html: str) -> Iterator[Block]:
             if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and any(x == name for x, _ in opened[-3:]):
                 # Its own kind ends where the next one begins.
                 del opened[max(k for k, (x, _) in enumerate(opened) if x == name) :]
-            opened.append((name, _place(name, found[3], opened[-1][1] if opened else "open")))
+            opened.append((name, _place(name, found[3], opened[-1][1] if opened else Place(), at)))
     yield from block()
 
 
-def _place(name: str, attributes: str, outer: str) -> str:
+def _place(name: str, attributes: str, outer: Place, number: int) -> Place:
     names = {x for found in NAMES.findall(attributes) for x in re.split(r"[^a-z]+", "".join(found).lower())}
-    if outer == "aside" or name in ASIDE or name not in ("html", "body", "article", "main") and names & ASIDE_NAMES:
-        return "aside"
-    if name == "header" and outer != "article":
-        return "aside"
-    return "article" if name in ("article", "main") or names & {"article", "main"} and name not in ("html", "body") else outer
+    if name in ("html", "body"):
+        return outer
+    if name in ("article", "main") and not outer.asides:
+        return Place(True)
+    found = names & ASIDE_NAMES if name not in ("article", "main") else frozenset()
+    if name in ASIDE or found or name == "header" and not outer.article:
+        layout = (name == "form" or name not in ASIDE and name != "header") and found <= LAYOUT_NAMES
+        return Place(outer.article, (*outer.asides, Aside(number, layout, bool(names & REPLIES))))
+    return Place(outer.article or bool(names & {"article", "main"}), outer.asides)
 
 
 def first_labels(blocks: list[Block], short: int, long: int, stop_share: float, link_share: float) -> list[bool | None]:
     """True for text, False for what isn't, None for blocks that the rules leave open."""
     labels: list[bool | None] = []
-    in_article = any(b.place == "article" for b in blocks)
     for b in blocks:
         words = b.text.lower().split()
         linked = b.link_chars / len("".join(words))
         stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-        if b.place == "aside" or in_article and b.place == "open":
-            labels.append(False)
-        elif b.place == "article":
-            # Words that are all links are a menu if they are few.
-            labels.append(linked < 1 or len(b.text) > short)
-        elif linked > link_share:
+        if linked > link_share:
             labels.append(False)
-        elif len(b.text) < short or b.heading:
+        elif len(b.text) < short or b.heading or stops < stop_share:
             labels.append(None)
-        elif stops >= stop_share:
-            labels.append(True if len(b.text) > long else None)
         else:
-            labels.append(False)
+            labels.append(True if len(b.text) > long or stops >= 2 * stop_share else None)
     return labels
 
 
 def last_labels(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
-    """Open blocks follow their decided neighbours; between unlike ones, a heading the next one and the others the nearer one."""
+    """Open blocks follow their decided neighbours; between unlike ones, a heading the next one and the others the nearer one.
+
+    If no block was found to be text, as in short pages and languages without known stop words,
+    open ones without neighbours are all the text there is.
+    """
+    alone = True not in labels
 
     def nearest(labels: list[bool | None]) -> list[tuple[int, bool]]:
-        return list(accumulate(enumerate(labels), lambda last, x: last if x[1] is None else x, initial=(-len(labels), False)))[1:]
+        return list(accumulate(enumerate(labels), lambda last, x: last if x[1] is None else x, initial=(-len(labels), alone)))[1:]
 
     before = nearest(labels)
     after = [(len(labels) - 1 - k, label) for k, label in nearest(labels[::-1])][::-1]
@@ -146,20 +170,20 @@ def last_labels(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     return found
 
 
-def main_text(html: Column, short: int = 70, long: int = 200, stop_share: float = 0.3, link_share: float = 0.2) -> Column:
-    """The text of a page's article, its blocks joined by an empty line.
+def main_text(html: Column, short: int = 70, long: int = 200, stop_share: float = 0.05, link_share: float = 0.2) -> Column:
+    """The main text of a page, its blocks joined by an empty line.
 
-    Blocks shorter than `short` characters, or with enough stop words but no longer than `long`,
-    are open after the first pass. In pages that mark an article, only what stands outside of it
-    or in menus, forms, notices and the like goes. NULL and empty pages, and pages without an
-    article, give an empty text.
+    Menus, forms, notices and the like go first. Of the other blocks, those with more than
+    `link_share` of link text go, and those with at least `stop_share` of stop words that are
+    longer than `long` characters, or have twice that share and `short` characters, stay. The
+    rest is open and follows its neighbours. NULL and empty pages give an empty text.
     """
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
         texts = []
         for page in pages:
-            blocks = list(page_blocks(page.as_py() or ""))
+            blocks = [b for b in page_blocks(page.as_py() or "") if not b.aside]
             labels = last_labels(blocks, first_labels(blocks, short, long, stop_share, link_share))
             texts.append("\n\n".join(b.text for b, keep in zip(blocks, labels, strict=True) if keep))
         return pa.array(texts, pa.string())
