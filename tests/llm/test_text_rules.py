@@ -52,6 +52,13 @@ def test_articles_are_found_without_their_mark(spark, data_dir):
         assert x.text == x.bare == "\n\n".join(wanted)
 
 
+@pytest.mark.parametrize("around", ["<form id=aspnetForm>{}</form>", "<div class='has-sidebar'>{}</div>", "<aside><article>{}</article></aside>"])
+def test_wrappers_around_the_page_keep_its_text(spark, around):
+    text = "This is the text of an article that was written for the test and is long enough to be kept by the rules. " * 3
+    page = "<nav>No</nav>" + around.format(f"<div class=sidebar>No</div><h1>Title</h1><p>{text}</p>") + f"<div id=comments><article>{text * 3}</article></div>"
+    assert spark.createDataFrame([(page,)], "html string").select(html_text.main_text(F.col("html"))).first()[0] == f"Title\n\n{text.strip()}"
+
+
 #: Made up for the test; none of these is a real credential.
 SECRET = 'x token: "abcdef12" é AKIA' + "A1" * 8 + " " + "0a" * 12 + " password=abc"
 

@@ -9,6 +9,7 @@ before and after them. Marked articles follow the same rules as pages without th
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import accumulate
@@ -72,9 +73,18 @@ class Block(NamedTuple):
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The page's blocks of text in order, character references decoded, white space joined."""
+    """The page's blocks of text in order, character references decoded, white space joined.
+
+    Forms and layout elements that hold most of the page's text don't set their blocks aside.
+    What stands in notices, comments and the like doesn't count for that.
+    """
     found = list(_placed_blocks(html))
-    return [Block(text, links, bool(place.asides), heading) for text, links, place, heading in found]
+    held, total = Counter(), 0
+    for text, _, place, _ in found:
+        if all(x.layout for x in place.asides):
+            held.update({x.number: len(text) for x in place.asides})
+            total += len(text)
+    return [Block(text, links, any(not x.layout or 2 * held[x.number] <= total for x in place.asides), heading) for text, links, place, heading in found]
 
 
 def _placed_blocks(html: str) -> Iterator[tuple[str, int, Place, bool]]:
@@ -123,7 +133,7 @@ def _place(name: str, attributes: str, outer: Place, number: int) -> Place:
     names = {x for found in NAMES.findall(attributes) for x in re.split(r"[^a-z]+", "".join(found).lower())}
     if name in ("html", "body"):
         return outer
-    if name in ("article", "main") and not outer.asides:
+    if name in ("article", "main") and not (outer.asides and names & ASIDE_NAMES or any(x.replies for x in outer.asides)):
         return Place(True)
     found = names & ASIDE_NAMES if name not in ("article", "main") else frozenset()
     if name in ASIDE or found or name == "header" and not outer.article:
