@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wiretable.llm import decontamination, html_text, queries, secret_scan, url_rules
 
 RULES = [url_rules.UrlRule("block", "net"), url_rules.UrlRule("allow", "example.net", "/en/"), url_rules.UrlRule("block", "example.net", "/en/old")]
@@ -77,6 +78,16 @@ def test_secrets_are_scanned_once_per_content_and_rule_version(spark, tmp_path):
     assert spark.read.parquet(ledger).count() == 10
 
 
+def test_later_runs_scan_only_new_texts(spark, tmp_path):
+    ledger = f"{tmp_path}/ledger"
+    docs = spark.createDataFrame([(1, SECRET, 1), (2, "x", 1)], "doc_id long, text string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for _ in range(2):
+        assert queries.document_secrets(spark, str(tmp_path), ledger).filter("n_hex = 1").count() == 1
+        assert corpus_pipeline.redact_secrets(spark, docs, str(tmp_path), ledger).filter("text like '%[secret]%'").count() == 1
+        assert spark.read.parquet(ledger).count() == 2 * len(secret_scan.RULES)
+
+
 def test_nothing_of_a_private_key_is_left(spark, tmp_path):
     # Made up for the test: random-looking lines that are no real key.
     begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"

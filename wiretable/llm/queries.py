@@ -77,10 +77,13 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in every document, with a new ledger: counts by kind and all spans."""
+def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: counts by kind and all spans.
+
+    With the `ledger` folder of earlier runs, only new contents and rules are scanned.
+    """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    found = secret_scan.scan_versions(docs, "text", f"{WorkingTables(spark, 'secrets').folder}/ledger")
+    found = secret_scan.scan_versions(docs, "text", ledger or f"{WorkingTables(spark, 'secrets').folder}/ledger")
     base = ("assign", "access", "hex")
 
     def spans(secrets: Column) -> Column:
