@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretable.llm import decontamination, fingerprints, html_text, language_id, language_model, near_duplicates, secret_scan, sentencepiece_codec, toxicity, url_rules
+from wiretable.llm import (
+    decontamination,
+    fingerprints,
+    html_text,
+    language_id,
+    language_model,
+    near_duplicates,
+    packing,
+    secret_scan,
+    sentencepiece_codec,
+    toxicity,
+    url_rules,
+)
 from wiretable.llm.working_tables import WorkingTables
 
 URL_RULES = [
@@ -116,3 +128,10 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     found = sentencepiece_codec.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), "text", "ids", pieces)
     decoded = sentencepiece_codec.decode_ids(F.col("ids"), spark, pieces)
     return found.select("doc_id", "ids", F.size(F.coalesce("ids", F.array())).cast("long").alias("n_pieces"), decoded.eqNullSafe(F.col("text")).alias("same_text"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens: a row per piece, with a digest of its ids."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"), "doc_id", "text")
+    length = (F.octet_length("ids") / 4).cast("long").alias("length")
+    return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
