@@ -23,10 +23,9 @@ from tokenizers import Tokenizer
 from wiretable.llm.wordhash import ALPHANUMERIC, NOT_SPACE, SpanHasher, byte_class, lookup, text_parts
 
 #: So many tokens does a task hold before it packs them.
-HELD_TOKENS = 4 << 20
+HELD_TOKENS = 2 << 20
 #: So many different words does a Python worker keep encoded.
-HELD_WORDS = 2_000_000
-PART = 4 << 20
+HELD_WORDS = 1_000_000
 STOPS = byte_class(b".,;:!?", False)
 ASCII_ALPHANUMERIC = ALPHANUMERIC & (np.arange(256) < 128)
 
@@ -65,7 +64,7 @@ class WordEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """First row, ids and number of ids of each text, a part of the column at a time."""
-        for row, data, offsets in text_parts(column, PART):
+        for row, data, offsets in text_parts(column):
             starts, ends = find_units(data, offsets)
             hashes, first, which = np.unique(SpanHasher(data)(starts, ends), return_index=True, return_inverse=True)
             if len(self.hashes) > HELD_WORDS:
