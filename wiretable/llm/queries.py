@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretable.llm import (
+    collocations,
     decontamination,
     fingerprints,
     html_text,
@@ -135,3 +136,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack_documents(_table(spark, folder, "documents"), "doc_id", "text")
     length = (F.octet_length("ids") / 4).cast("long").alias("length")
     return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language, among those that occur 30 times."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"), "lang", "text", _parts(spark))
