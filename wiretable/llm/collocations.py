@@ -22,7 +22,7 @@ from wiretable.llm.working_tables import WorkingTables
 
 LONGEST = 4
 #: Texts of about so many bytes make one automaton.
-PART = 8 << 20
+PART = 2 << 20
 NOT_BLANK = ~byte_class(b" \t.,;:!?\n\x0b\x0c\r", False)
 STOPS = byte_class(b".,;:!?\n\x0b\x0c\r", False)
 #: Texts in the sample by which prefix ranges are chosen, and runs taken from each.
