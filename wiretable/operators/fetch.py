@@ -66,6 +66,7 @@ FETCH_FIELDS = [
 
 _RECORDED = "__recorded"
 _REQUEST = "__request"
+_TIMEOUT = "__timeout"
 _GROUP = "__group"
 _PARTITION = "__partition"
 
@@ -225,7 +226,7 @@ def send_requests(
     recorded: Column | None = None,
     num_partitions: int | None = None,
     max_per_host: int | None = None,
-    timeout: float = 30.0,
+    timeout: float | Column = 30.0,
     follow_redirects: bool | None = None,
 ) -> DataFrame:
     """Make one call per row of ``df`` and return ``keys`` plus the fetch columns.
@@ -237,13 +238,15 @@ def send_requests(
     calls at that number. ``max_per_host`` caps calls in flight to any one host across the
     cluster: each host's rows land in at most that many groups, each group is called in
     sequence by one thread, and groups of other hosts run on their own threads. Groups with
-    many calls get tasks of their own, for which the calls are counted first.
+    many calls get tasks of their own, for which the calls are counted first. ``timeout`` is
+    in seconds, for all calls or as a column for each.
 
     The result is lazy: every action on it calls again, and so does a sort, whose
     sampling pass is an action of its own. Write it out (as the call jobs do) before
     using it more than once.
     """
-    cols = [F.col(k) for k in keys] + [request.alias(_REQUEST)]
+    wait = timeout if isinstance(timeout, Column) else F.lit(timeout)
+    cols = [F.col(k) for k in keys] + [request.alias(_REQUEST), wait.cast("double").alias(_TIMEOUT)]
     staged = recorded is not None
     if staged:
         cols.append(recorded.cast(RECORDED_TYPE).alias(_RECORDED))
@@ -264,14 +267,14 @@ def send_requests(
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            columns = [batch.column(c) for c in (*keys, _REQUEST, *([_RECORDED] if staged else []))]
+            columns = [batch.column(c) for c in (*keys, _REQUEST, _TIMEOUT, *([_RECORDED] if staged else []))]
             for i in range(batch.num_rows):
                 row = [c[i].as_py() for c in columns]
                 yield batch.column(_GROUP)[i].as_py() if threaded else None, row
 
     def call(session, row: list) -> tuple:
-        request_, rec = row[len(keys)], row[-1] if staged else None
-        return (*row[: len(keys)], *_call(session, request_, rec, staged, timeout, follow_redirects))
+        request_, wait, rec = row[len(keys)], row[len(keys) + 1], row[-1] if staged else None
+        return (*row[: len(keys)], *_call(session, request_, rec, staged, wait, follow_redirects))
 
     def to_batch(results: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(

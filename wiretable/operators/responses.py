@@ -81,6 +81,38 @@ def decode_typed_value(df: DataFrame, response_type: T.DataType | str, response:
     )
 
 
+def decode_declared_types(df: DataFrame, declared: str, types: dict[str, str], response: str = "response") -> DataFrame:
+    """Decode the body of each ``ok`` row to the type that its own column ``declared`` names.
+
+    ``types`` has a result column for each type (``string``, ``binary`` or a JSON type as DDL);
+    all but the row's own are NULL. A body that isn't of its type, or whose type isn't listed,
+    turns the row into ``error``/``decode``. An empty body is fine and gives NULL.
+    """
+    body = F.col(response)["body"]
+    ok = F.col("outcome") == oc.OK
+    values, fits = {}, F.lit(False)
+    for name, ddl in types.items():
+        own = ok & (F.col(declared) == ddl)
+        part = f"__{name}"
+        if ddl == "binary":
+            df = df.withColumn(part, F.struct(F.lit(True).alias("ok"), F.when(own & (F.length(body) > 0), body).alias("value")))
+        elif ddl == "string":
+            text = decode_body(F.when(own, body), charset_param(F.col(response)["content_type"]))
+            df = df.withColumn(part, text)
+            df = df.withColumn(part, F.struct((~F.col(part)["unknown"]).alias("ok"), F.when(F.length(body) > 0, F.col(part)["text"]).alias("value")))
+        else:
+            df = df.withColumn(part, decode_json(F.when(own, body), ddl))
+        values[name] = F.when(own & F.col(part)["ok"], F.col(part)["value"])
+        fits = F.when(F.col(declared) == ddl, F.col(part)["ok"]).otherwise(fits)
+    df = df.withColumns(values).withColumn("__bad", ok & ~fits).drop(*[f"__{name}" for name in types])
+    return df.withColumns(
+        {
+            "outcome": F.when(F.col("__bad"), F.lit(oc.ERROR)).otherwise(F.col("outcome")),
+            "error_kind": F.when(F.col("__bad"), F.lit(oc.DECODE)).otherwise(F.col("error_kind")),
+        }
+    ).drop("__bad")
+
+
 def failure_log(df: DataFrame, keys: list[str], response: str = "response", error: str = "error") -> DataFrame:
     """Dead-letter rows: every row that is not ``ok``, with what explains the failure.
 
