@@ -39,16 +39,22 @@ def decode_reply_text(replies: DataFrame) -> DataFrame:
     )
 
 
+# The next reports first reduce each body to what they need of it, then drop exact copies of a
+# reply, so no body is shuffled.
+
+
 def charset_mix(replies: DataFrame) -> DataFrame:
     rows = replies.filter((status_col() == 200) & body_col().isNotNull())
     cs = F.lower(charset_param(F.col("response.content_type")))
     utf8 = cs.isNull() | cs.isin("utf-8", "utf8")
     return (
         rows.select(
+            "response_id",
             F.coalesce(cs, F.lit("none")).alias("charset"),
             (~charset_known(cs)).alias("unknown"),
             (utf8 & ~is_valid_utf8(body_col())).alias("invalid"),
         )
+        .distinct()
         .groupBy("charset")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -59,13 +65,14 @@ def charset_mix(replies: DataFrame) -> DataFrame:
 
 
 def body_bytes_by_content_type(replies: DataFrame) -> DataFrame:
-    rows = replies.filter(body_col().isNotNull())
-    size = F.length(body_col())
-    return rows.groupBy(media_type(F.col("response.content_type")).alias("media_type")).agg(
+    rows = replies.filter(body_col().isNotNull()).select(
+        "response_id", media_type(F.col("response.content_type")).alias("media_type"), F.length(body_col()).alias("size")
+    )
+    return rows.distinct().groupBy("media_type").agg(
         F.count(F.lit(1)).alias("n_bodies"),
-        F.count(F.when(size == 0, 1)).alias("n_empty"),
-        F.sum(size).cast("bigint").alias("total_bytes"),
-        F.max(size).cast("bigint").alias("max_bytes"),
+        F.count(F.when(F.col("size") == 0, 1)).alias("n_empty"),
+        F.sum("size").cast("bigint").alias("total_bytes"),
+        F.max("size").cast("bigint").alias("max_bytes"),
     )
 
 
@@ -150,7 +157,9 @@ RECEIPT_TYPE = "struct<n_bytes:bigint,md5:string>"
 def duplicate_bodies(replies: DataFrame) -> DataFrame:
     rows = replies.filter((status_col() == 200) & F.col("url").isNotNull() & (F.length(body_col()) > 0))
     return (
-        rows.groupBy(F.md5(body_col()).alias("body_md5"))
+        rows.select("response_id", "url", "started_at", F.md5(body_col()).alias("body_md5"))
+        .distinct()
+        .groupBy("body_md5")
         .agg(
             F.count(F.lit(1)).alias("n_replies"),
             F.count_distinct("url").alias("n_urls"),
@@ -168,7 +177,7 @@ def changed_content(replies: DataFrame) -> DataFrame:
     """
     rows = replies.filter((status_col() == 200) & F.col("url").isNotNull() & body_col().isNotNull()).select(
         "url", "started_at", "response_id", F.md5(body_col()).alias("digest")
-    )
+    ).distinct()
     w = Window.partitionBy("url").orderBy("started_at", "response_id")
     prev = F.lag("digest").over(w)
     marked = rows.withColumn("changed", prev.isNotNull() & (prev != F.col("digest")))

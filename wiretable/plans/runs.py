@@ -68,7 +68,11 @@ def classify_replies(spark: SparkSession, base: str) -> DataFrame:
 def failure_log(spark: SparkSession, base: str) -> DataFrame:
     from wiretable.operators.responses import failure_log as dead_letters
 
-    classified = R.with_outcome(_replies(spark, base, "request_id", "response", "error"))
+    # Only the texts of client errors are in the log, so no other bodies are shuffled.
+    body = F.when(F.col("response.status").between(400, 499), F.col("response.body")).alias("body")
+    short = F.when(F.col("response").isNotNull(), F.struct("response.status", "response.content_type", body))
+    replies = _t(spark, base, "replies").withColumn("response", short)
+    classified = R.with_outcome(distinct_replies(replies, "request_id", "response", "error"))
     log = dead_letters(classified, ["response_id", "request_id"])
     path = new_run_dir(spark, "failure_log")
     log.write.parquet(path)
@@ -207,11 +211,11 @@ def decode_reply_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def charset_mix(spark: SparkSession, base: str) -> DataFrame:
-    return C.charset_mix(_reply_heads(spark, base, "response", where=_ok()))
+    return C.charset_mix(_t(spark, base, "replies"))
 
 
 def body_bytes_by_content_type(spark: SparkSession, base: str) -> DataFrame:
-    return C.body_bytes_by_content_type(_replies(spark, base, "response"))
+    return C.body_bytes_by_content_type(_t(spark, base, "replies"))
 
 
 def _get_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -246,15 +250,16 @@ def decode_error_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_bodies(spark: SparkSession, base: str) -> DataFrame:
-    return C.duplicate_bodies(_replies(spark, base, "url", "response", "started_at", where=_ok()))
+    return C.duplicate_bodies(_t(spark, base, "replies"))
 
 
 def changed_content(spark: SparkSession, base: str) -> DataFrame:
-    return C.changed_content(_replies(spark, base, "url", "response", "started_at", where=_ok()))
+    return C.changed_content(_t(spark, base, "replies"))
 
 
 def resolve_redirects(spark: SparkSession, base: str) -> DataFrame:
-    replies = _replies(spark, base, "url", "response", "reply_headers", "started_at")
+    heads = _t(spark, base, "replies").withColumn("response", F.struct("response.status"))
+    replies = distinct_replies(heads, "url", "response", "reply_headers", "started_at")
     return C.resolve_redirects(replies, work_dir=new_run_dir(spark, "resolve_redirects"))
 
 
