@@ -123,11 +123,11 @@ def identify_languages(df: DataFrame, text: str, model: LanguageModel) -> DataFr
     are NULL or have no letters get `und` and 0. Of equally likely languages the first by name
     is taken.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = df.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("lang_pred string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        model = shared.value
+        model = LanguageModel(*shared.value)
         names = np.array([*model.languages, UNKNOWN], object)
         best, score = [np.zeros(0, int)], [np.zeros(0)]
         for _, data, offsets in text_parts(texts):

@@ -210,10 +210,10 @@ def train_text_model(df: DataFrame, text: str, buckets: int, words: int = WORDS,
     if not len(known):
         known, counts = np.array([END]), np.array([0])
     model = TextModel(known, counts, tokens, vocabulary, np.zeros(0, np.uint64), np.zeros(0), np.full((64, 3), 1 / 3))
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = df.sparkSession.sparkContext.broadcast(tuple(model))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = TextModel(*shared.value)
         for batch in batches:
             for _, data, offsets in text_parts(batch.column(0), PART):
                 found = Bigrams.of(model, text_tokens(data, offsets)[1])
@@ -223,7 +223,7 @@ def train_text_model(df: DataFrame, text: str, buckets: int, words: int = WORDS,
                 yield pa.record_batch([pa.array([x[0] for x in sent], pa.int32()), pa.array([x[1] for x in sent], pa.int32()), pa.array([x[2] for x in sent], pa.binary())], ["bucket", "kind", "packed"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = TextModel(*shared.value)
         held: dict[int, list] = {kind: [] for kind in COLUMNS}
         for batch in batches:
             for kind, packed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
@@ -254,7 +254,7 @@ def train_text_model(df: DataFrame, text: str, buckets: int, words: int = WORDS,
 
     def join_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from alike(shared.value, *(batch.column(k).to_numpy() for k in range(3))).to_batches()
+            yield from alike(TextModel(*shared.value), *(batch.column(k).to_numpy() for k in range(3))).to_batches()
 
     kind = "group long, near_after long, near_alone long, occurrences double, after double, alone double"
     dealt = texts.mapInArrow(deal, "bucket int, kind int, packed binary").repartitionById(buckets, "bucket")
@@ -278,13 +278,13 @@ def score_texts(df: DataFrame, id_column: str, text: str, training: str, model:
     count, and by the model. NULL counts as an empty text. Each row, also a repeated one, gets its
     own result.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = df.sparkSession.sparkContext.broadcast(tuple(model))
     id_type = df.schema[id_column].dataType.simpleString()
     ids_type = pa.list_(to_arrow_type(df.schema[id_column].dataType))
     sums = ["n_tokens", "n_known", "base_score", "score"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = TextModel(*shared.value)
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for row, data, offsets in text_parts(batch.column(1), PART):
@@ -313,7 +313,7 @@ def score_texts(df: DataFrame, id_column: str, text: str, training: str, model:
                 block += 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = TextModel(*shared.value)
         held: dict[int, list] = {kind: [] for kind in COLUMNS}
         for batch in batches:
             kinds = batch.column(1).to_numpy()
@@ -363,7 +363,7 @@ def score_texts(df: DataFrame, id_column: str, text: str, training: str, model:
 
     def gather(table: pa.Table) -> pa.Table:
         """Add up what the tasks found for the rows of one block."""
-        model = shared.value
+        model = TextModel(*shared.value)
         kinds, packed, ids = table["kind"].to_pylist(), table["packed"].to_pylist(), table["ids"].combine_chunks()
         head = kinds.index(0)
         n = len(ids[head].values)

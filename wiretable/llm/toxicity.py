@@ -127,12 +127,14 @@ def score_toxicity(df: DataFrame, text: str, chain: ToxicityChain) -> DataFrame:
 
     NULL counts as an empty text, which gets what the models give a text without words.
     """
-    shared = df.sparkSession.sparkContext.broadcast(chain)
+    shared = df.sparkSession.sparkContext.broadcast((chain.labels, [tuple(m) for m in chain.models]))
     names = [f"{c}_score" for c in chain.labels]
 
     @F.arrow_udf(", ".join(f"`{c}` double" for c in names))
     def score(texts: pa.Array) -> pa.Array:
-        found = [shared.value.probabilities(word_rows(data, offsets)) for _, data, offsets in text_parts(texts)]
+        labels, models = shared.value
+        chain = ToxicityChain(labels, [LinearModel(*m) for m in models])
+        found = [chain.probabilities(word_rows(data, offsets)) for _, data, offsets in text_parts(texts)]
         columns = np.concatenate([np.zeros((0, len(names))), *found]).T
         return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names)
 
