@@ -45,9 +45,9 @@ def heavy_hitter_hosts_by_bytes(replies: DataFrame, k: int = 10) -> DataFrame:
     the replies ships only one partial sum per host and task; the top-k runs on the
     per-host totals."""
     rows = replies.filter(F.col("url").isNotNull() & F.col("response.body").isNotNull())
-    totals = rows.groupBy(host_of("url").alias("host")).agg(
-        F.sum(F.length("response.body")).cast("bigint").alias("approx_bytes")
-    )
+    # Exact copies of a reply count once; they are found by its size, without its body.
+    sizes = rows.select("response_id", host_of("url").alias("host"), F.length("response.body").alias("size")).distinct()
+    totals = sizes.groupBy("host").agg(F.sum("size").cast("bigint").alias("approx_bytes"))
     return totals.orderBy(F.col("approx_bytes").desc(), F.col("host").asc_nulls_last()).limit(k)
 
 

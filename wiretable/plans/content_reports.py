@@ -273,21 +273,18 @@ def stored(df: DataFrame, path: str) -> DataFrame:
 def newest_replies(replies: DataFrame) -> DataFrame:
     """What each URL's replies change in its state: ``url``, the newest one ``n``, their number ``n_new``.
 
-    ``replies`` must hold each ``response_id`` once. The newest has the latest started_at,
-    then the larger id.
+    Exact copies of a reply count once. The newest has the latest started_at, then the larger id.
     """
-    rows = replies.filter(F.col("url").isNotNull() & F.col("response").isNotNull())
-    newest = F.max_by(
-        F.struct(
-            F.col("started_at").alias("at"),
-            status_col().alias("status"),
-            first_header_value(F.col("reply_headers"), "etag").alias("etag"),
-            F.when((status_col() == 200) & body_col().isNotNull(), F.md5(body_col())).alias("md5"),
-            F.col("response_id").alias("rid"),
-        ),
-        F.struct("started_at", "response_id"),
+    rows = replies.filter(F.col("url").isNotNull() & F.col("response").isNotNull()).select(
+        "url",
+        F.col("started_at").alias("at"),
+        status_col().alias("status"),
+        first_header_value(F.col("reply_headers"), "etag").alias("etag"),
+        F.when((status_col() == 200) & body_col().isNotNull(), F.md5(body_col())).alias("md5"),
+        F.col("response_id").alias("rid"),
     )
-    return rows.groupBy("url").agg(newest.alias("n"), F.count(F.lit(1)).alias("n_new"))
+    newest = F.max_by(F.struct("at", "status", "etag", "md5", "rid"), F.struct("at", "rid"))
+    return rows.distinct().groupBy("url").agg(newest.alias("n"), F.count(F.lit(1)).alias("n_new"))
 
 
 def combine_updates(updates: DataFrame) -> DataFrame:

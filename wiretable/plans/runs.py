@@ -271,7 +271,7 @@ def merge_fetch_state(spark: SparkSession, base: str) -> DataFrame:
     """
     merged = C.merge_fetch_state(
         _t(spark, base, "fetch_state"),
-        _replies(spark, base, "url", "response", "reply_headers", "started_at"),
+        _t(spark, base, "replies"),
     )
     path = new_run_dir(spark, "merge_fetch_state")
     merged.write.parquet(path)
@@ -392,13 +392,13 @@ def fetch_series_typed(spark: SparkSession, base: str) -> DataFrame:
 def sample_replies_by_host(spark: SparkSession, base: str, k: int = 20, seed: int = 7) -> DataFrame:
     from wiretable.plans.approx import sample_replies_by_host as sample
 
-    return sample(_replies(spark, base, "url", "response"), k, seed)
+    return sample(_reply_heads(spark, base, "url", "response"), k, seed)
 
 
 def heavy_hitter_hosts_by_bytes(spark: SparkSession, base: str) -> DataFrame:
     from wiretable.plans.approx import heavy_hitter_hosts_by_bytes as heavy
 
-    return heavy(_replies(spark, base, "url", "response"))
+    return heavy(_t(spark, base, "replies"))
 
 
 def approx_top_urls(spark: SparkSession, base: str) -> DataFrame:
