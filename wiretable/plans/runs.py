@@ -20,6 +20,7 @@ from wiretable.plans import fetch_jobs as J
 from wiretable.plans import reply_reports as R
 from wiretable.plans import request_plans as P
 from wiretable.sources.tables import all_requests, distinct_replies, new_run_dir, read_table
+from wiretable.sources.versions import read_current, replace_table
 
 REFETCH_CUTOFF = datetime(2026, 5, 1, tzinfo=timezone.utc)
 STALE_CUTOFF = datetime(2026, 4, 1, tzinfo=timezone.utc)
@@ -263,19 +264,16 @@ def resolve_redirects(spark: SparkSession, base: str) -> DataFrame:
     return C.resolve_redirects(replies, work_dir=new_run_dir(spark, "resolve_redirects"))
 
 
-def merge_fetch_state(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the newest replies into fetch_state and write the merged table.
+def merge_fetch_state(spark: SparkSession, base: str, state_table: str | None = None) -> DataFrame:
+    """Merge the newest replies into the fetch state and put the result in its place.
 
-    The merged state goes to a new folder; the old table is never modified, so a
-    failed run leaves it as it was.
+    ``state_table`` is the folder that keeps the state between runs; the first run starts from
+    the table ``fetch_state``. A failed run leaves the state as it was.
     """
-    merged = C.merge_fetch_state(
-        _t(spark, base, "fetch_state"),
-        _t(spark, base, "replies"),
-    )
-    path = new_run_dir(spark, "merge_fetch_state")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    table = state_table or new_run_dir(spark, "merge_fetch_state")
+    state = read_current(spark, table)
+    merged = C.merge_fetch_state(_t(spark, base, "fetch_state") if state is None else state, _t(spark, base, "replies"))
+    return replace_table(merged, table)
 
 
 def export_decoded_pages(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
