@@ -61,12 +61,12 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     )
 
 
-def train_languages(df: DataFrame, id_column: str, text: str, language: str, rows_per_language: int = 4000, features: int = 150_000) -> LanguageModel:
+def train_languages(df: DataFrame, id_column: str, text: str, language: str, rows_per_language: int = 4000) -> LanguageModel:
     """Learn from labelled rows.
 
     At most about `rows_per_language` rows of each language are read, picked by a hash of the
-    id, and the `features` most frequent words and as many n-grams of each length are kept, so
-    the model's size doesn't depend on the table's. Rows without text or language teach nothing.
+    id, so the model's size doesn't depend on the table's. All their words and n-grams are kept.
+    Rows without text or language teach nothing.
     """
     rows = df.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.col(language).alias("language")).filter("text is not null and language is not null")
     sizes = {x["language"]: x["count"] for x in rows.groupBy("language").count().collect()}
@@ -75,15 +75,15 @@ def train_languages(df: DataFrame, id_column: str, text: str, language: str, row
     shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows_per_language / n))])
     picked = rows.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < shares[F.col("language")] * (1 << 30))
     counted = picked.select("text", "language").mapInArrow(_count_features, "language string, kind int, feature long, n long")
-    by_feature = counted.groupBy("kind", "feature", "language").agg(F.sum("n").alias("n")).groupBy("kind", "feature").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("language", "n"))).alias("by_language"))
+    by_feature = counted.groupBy("kind", "feature", "language").agg(F.sum("n").alias("n")).groupBy("kind", "feature").agg(F.map_from_entries(F.collect_list(F.struct("language", "n"))).alias("by_language"))
     languages = sorted(sizes)
     counts = F.array(*[F.coalesce(F.try_element_at("by_language", F.lit(x)), F.lit(0)).cast("float") for x in languages])
     hashes, scores = [], []
-    by_feature = by_feature.select("kind", "feature", "total", counts.alias("counts")).persist()
+    by_feature = by_feature.select("kind", "feature", counts.alias("counts")).persist()
     for k in range(LONGEST + 1):
-        top = by_feature.filter(F.col("kind") == k).orderBy(F.desc("total"), "feature").limit(features).select("feature", "counts").toArrow()
-        found = top["feature"].to_numpy().view(np.uint64)
-        table = np.array(top["counts"].combine_chunks().flatten()).reshape(-1, len(languages))
+        rows = by_feature.filter(F.col("kind") == k).select("feature", "counts").toArrow()
+        found = rows["feature"].to_numpy().view(np.uint64)
+        table = np.array(rows["counts"].combine_chunks().flatten()).reshape(-1, len(languages))
         order = np.argsort(found)
         hashes.append(found[order])
         scores.append(np.log((table[order] + 0.1) / (table.sum(axis=0) + 0.1 * len(table) + 1)).astype(np.float32))
