@@ -10,7 +10,8 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from wiretable.plans import runs
+from tests import brute
+from wiretable.plans import content_reports, runs
 
 
 @pytest.fixture(params=["odd", "sf0.01"])
@@ -79,6 +80,39 @@ def test_changed_content(spark, folder):
     }
 
 
+def test_content_history(spark, folder):
+    fetches = defaultdict(list)
+    for r in sorted(bodies(folder), key=lambda r: (r["started_at"], r["response_id"])):
+        kind = r["response"]["content_type"] or ""
+        text = brute.decode(r["response"]["body"], brute.charset_of(kind))[0]
+        if r["method"] == "GET" and r["url"] is not None and kind.strip().lower().startswith("text/") and text is not None:
+            fetches[r["url"]].append((r["started_at"], text))
+    want = []
+    for url, shown in fetches.items():
+        versions = []
+        for at, text in shown:
+            if not versions or versions[-1][2] != text:
+                versions.append([at, 0, text])
+            versions[-1][1] += 1
+        ends = [v[0] for v in versions[1:]] + [None]
+        want += [(url, k + 1, at.replace(tzinfo=None), end and end.replace(tzinfo=None), n, text) for k, ((at, n, text), end) in enumerate(zip(versions, ends))]
+    found = runs.content_history(spark, folder).selectExpr("url", "version", "cast(valid_from as timestamp_ntz)", "cast(valid_to as timestamp_ntz)", "n_fetches", "text").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
+
+
+def test_history_links_hours(spark, tmp_path):
+    # Made-up fetches of one URL, some an hour apart and some at the same time.
+    shown = [(0, "a"), (0, "a"), (3500, "b"), (3700, "b"), (7300, "b"), (7300, "a"), (20000, "a"), (20001, "b")]
+    rows = [(k, "GET", "https://made.example/", at, text) for k, (at, text) in enumerate(shown)]
+    replies = spark.createDataFrame(rows, "response_id long, method string, url string, at long, text string").selectExpr(
+        "response_id", "method", "url", "timestamp_seconds(at) as started_at",
+        "named_struct('status', 200, 'content_type', 'text/plain', 'body', cast(text as binary)) as response",
+    )
+    found = content_reports.content_history(replies.union(replies), str(tmp_path / "history"))
+    found = found.selectExpr("version", "unix_seconds(valid_from)", "unix_seconds(valid_to)", "n_fetches", "text").orderBy("version").collect()
+    assert list(map(tuple, found)) == [(1, 0, 3500, 2, "a"), (2, 3500, 7300, 3, "b"), (3, 7300, 20001, 2, "a"), (4, 20001, None, 1, "b")]
+
+
 def test_failure_log_covers_all_failures(spark, folder):
     found = {r.response_id: r for r in runs.failure_log(spark, folder).collect()}
     failed = [r for r in stored_replies(folder) if not r["response"] or r["response"]["status"] != 200]

@@ -169,31 +169,73 @@ def duplicate_bodies(replies: DataFrame) -> DataFrame:
     )
 
 
+def _versions(fetches: DataFrame) -> DataFrame:
+    """Number the contents that each URL showed: `url`, `version` and what its replies have in common.
+
+    `fetches` has `url`, `started_at`, `response_id` and `digest`. Successive fetches with equal digests
+    are one version. Each hour of a URL is sorted on its own and the hours are then linked by their first
+    and last digests, so a URL with a large share of all fetches is spread over many tasks.
+    """
+    hourly = fetches.withColumn("hour", F.date_trunc("hour", "started_at"))
+    in_order = Window.partitionBy("url", "hour").orderBy("started_at", "response_id")
+    new = F.coalesce(F.col("digest") != F.lag("digest").over(in_order), F.lit(True))
+    runs = hourly.withColumn("new", new.cast("int")).withColumn("run", F.sum("new").over(in_order))
+    place = F.struct("started_at", "response_id")
+    runs = runs.groupBy("url", "hour", "run").agg(
+        F.min(place).alias("first"), F.max("started_at").alias("last_fetch"), F.count(F.lit(1)).alias("n_fetches"), F.first("digest").alias("digest")
+    )
+    hours = runs.groupBy("url", "hour").agg(F.min_by("digest", "run").alias("opening"), F.max_by("digest", "run").alias("closing"), F.max("run").alias("n_runs"))
+    by_hour = Window.partitionBy("url").orderBy("hour")
+    # An hour that opens with what the last one closed with goes on with its version.
+    goes_on = F.coalesce(F.col("opening") == F.lag("closing").over(by_hour), F.lit(False)).cast("int")
+    hours = hours.withColumn("goes_on", goes_on)
+    through = F.sum(F.col("n_runs") - F.col("goes_on")).over(by_hour)
+    hours = hours.select("url", "hour", (through - F.col("n_runs")).alias("before"))
+    return runs.join(hours, ["url", "hour"]).groupBy("url", (F.col("before") + F.col("run")).cast("int").alias("version")).agg(
+        F.min("first").alias("first"), F.max("last_fetch").alias("last_fetch"), F.sum("n_fetches").alias("n_fetches")
+    )
+
+
 def changed_content(replies: DataFrame) -> DataFrame:
     """Per URL fetched ok more than once: how often the body changed between fetches.
 
-    Bodies are compared by MD5 digest, so only 32 hex characters per row go through
-    the sort of each URL's fetches.
+    Bodies are compared by MD5 digest, so only 32 hex characters per row are shuffled.
     """
     rows = replies.filter((status_col() == 200) & F.col("url").isNotNull() & body_col().isNotNull()).select(
         "url", "started_at", "response_id", F.md5(body_col()).alias("digest")
     ).distinct()
-    w = Window.partitionBy("url").orderBy("started_at", "response_id")
-    prev = F.lag("digest").over(w)
-    marked = rows.withColumn("changed", prev.isNotNull() & (prev != F.col("digest")))
     return (
-        marked.groupBy("url")
+        _versions(rows)
+        .groupBy("url")
         .agg(
-            F.count(F.lit(1)).alias("n_fetches"),
-            F.count(F.when(F.col("changed"), 1)).alias("n_changes"),
-            F.min("started_at").alias("first_fetch"),
-            F.max("started_at").alias("last_fetch"),
-            F.max(F.when(F.col("changed"), F.col("started_at"))).alias("last_changed"),
+            F.sum("n_fetches").alias("n_fetches"),
+            (F.count(F.lit(1)) - 1).alias("n_changes"),
+            F.min("first.started_at").alias("first_fetch"),
+            F.max("last_fetch").alias("last_fetch"),
+            F.max(F.when(F.col("version") > 1, F.col("first.started_at"))).alias("last_changed"),
         )
         .filter(F.col("n_fetches") >= 2)
     )
 
 
+def content_history(replies: DataFrame, table_path: str) -> DataFrame:
+    """Write which text each URL showed from when until when, one row per URL and version.
+
+    Takes the successful text replies to GET. A version begins with the first reply that has its text
+    and ends when the next one begins; the last one has no end. Texts are compared after decoding, so a
+    change of charset alone makes no new version.
+    """
+    pages = text_pages(replies.filter((F.col("method") == "GET") & F.col("url").isNotNull()))
+    digest = F.sha2("text", 256)
+    versions = _versions(pages.select("url", "started_at", "response_id", digest.alias("digest")).distinct())
+    starts = versions.select("url", (F.col("version") - 1).alias("version"), F.col("first.started_at").alias("valid_to"))
+    # Only each version's first reply gives its text; copies of a reply are alike.
+    texts = pages.select("response_id", "text").join(versions.select(F.col("first.response_id").alias("response_id")), "response_id", "left_semi").dropDuplicates(["response_id"])
+    history = versions.withColumn("response_id", F.col("first.response_id")).join(texts, "response_id").join(starts, ["url", "version"], "left")
+    history.select("url", "version", F.col("first.started_at").alias("valid_from"), "valid_to", "n_fetches", "text").write.mode("overwrite").parquet(table_path)
+    return replies.sparkSession.read.parquet(table_path)
+
+
 def latest_reply_per_url(replies: DataFrame) -> DataFrame:
     """For each URL text, its newest stored reply (latest started_at, then larger id)."""
     newest = F.max_by(

@@ -258,6 +258,10 @@ def changed_content(spark: SparkSession, base: str) -> DataFrame:
     return C.changed_content(_t(spark, base, "replies"))
 
 
+def content_history(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    return C.content_history(_t(spark, base, "replies"), out_dir or new_run_dir(spark, "content_history"))
+
+
 def resolve_redirects(spark: SparkSession, base: str) -> DataFrame:
     heads = _t(spark, base, "replies").withColumn("response", F.struct("response.status"))
     replies = distinct_replies(heads, "url", "response", "reply_headers", "started_at")
