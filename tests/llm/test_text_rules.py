@@ -53,6 +53,23 @@ def test_articles_are_found_without_their_mark(spark, data_dir):
         assert x.text == x.bare == "\n\n".join(wanted)
 
 
+def test_class_words_and_links_inside_the_text_keep_it():
+    # A made-up page without a marked article.
+    long = "The price of the shares was up by a tenth on the day that it was in the news. " * 4
+    page = (
+        f"<div class='nav-bar left'>Home</div><p>{long}</p><p class='share-price'>It is at 12 and on the way to 14.</p>"
+        "<table class='search-results-table'><tr><td>Monday</td><td>12</td></tr></table><ul><li>One more thing</li></ul>"
+        f"<p>This is in <a href=/r>the yearly report of the company and its owners</a>.</p><p>{long}</p>"
+        "<div class='share-buttons'>Send</div><p><a href=/x>Why the others are down</a></p><p>© 2024 Made Up Press. All rights reserved.</p>"
+    )
+    blocks = [b for b in html_text.page_blocks(page) if not b.aside]
+    labels = html_text.last_labels(blocks, html_text.first_labels(blocks, 70, 200, 0.05, 0.2))
+    kept = [b.text for b, keep in zip(blocks, labels, strict=True) if keep]
+    report = "This is in the yearly report of the company and its owners."
+    assert kept == [long.strip(), "It is at 12 and on the way to 14.", "Monday", "12", "One more thing", report, long.strip()]
+
+
+
 @pytest.mark.parametrize("around", ["<form id=aspnetForm>{}</form>", "<div class='has-sidebar'>{}</div>", "<aside><article>{}</article></aside>"])
 def test_wrappers_around_the_page_keep_its_text(spark, around):
     text = "This is the text of an article that was written for the test and is long enough to be kept by the rules. " * 3

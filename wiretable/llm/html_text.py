@@ -38,6 +38,13 @@ ASIDE_NAMES = frozenset(
 )
 #: Of these, words that the layout around a whole page can have too, as in `has-sidebar`.
 LAYOUT_NAMES = frozenset("menu nav navbar navigation search share sharing sidebar social toolbar widget".split())
+#: Words beside which these still name a part of the layout. With others, as in `share-price`, they say what the text is about.
+LAYOUT_PARTS = frozenset(
+    "area bar block bottom box btn button buttons container desktop fixed form global group has header icon icons inner item items left link links "
+    "list main mobile no outer page panel primary right row secondary section site sticky top with wrap wrapper".split()
+)
+#: How the line below a page begins that says who owns it.
+OWNER_LINE = re.compile(r"(?:copyright\s*)?(?:©|\(c\))\s*(?:copyright\s*)?(?:19|20)\d\d\b|copyright\s+(?:19|20)\d\d\b", re.I)
 #: What readers wrote; an article element in it isn't the page's.
 REPLIES = frozenset("comment comments disqus respond".split())
 #: Frequent words of English, German, French, Spanish, Italian, Portuguese and Dutch.
@@ -76,7 +83,8 @@ def page_blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, character references decoded, white space joined.
 
     Forms and layout elements that hold most of the page's text don't set their blocks aside.
-    What stands in notices, comments and the like doesn't count for that.
+    What stands in notices, comments and the like doesn't count for that. Outside a marked article,
+    short lines that say who owns the page are set aside too.
     """
     found = list(_placed_blocks(html))
     held, total = Counter(), 0
@@ -84,7 +92,12 @@ def page_blocks(html: str) -> list[Block]:
         if all(x.layout for x in place.asides):
             held.update({x.number: len(text) for x in place.asides})
             total += len(text)
-    return [Block(text, links, any(not x.layout or 2 * held[x.number] <= total for x in place.asides), heading) for text, links, place, heading in found]
+
+    def aside(text: str, place: Place) -> bool:
+        owner = not place.article and len(text) <= 200 and OWNER_LINE.match(text)
+        return bool(owner) or any(not x.layout or 2 * held[x.number] <= total for x in place.asides)
+
+    return [Block(text, links, aside(text, place), heading) for text, links, place, heading in found]
 
 
 def _placed_blocks(html: str) -> Iterator[tuple[str, int, Place, bool]]:
@@ -129,8 +142,18 @@ def _placed_blocks(html: str) -> Iterator[tuple[str, int, Place, bool]]:
     yield from block()
 
 
+def _names(attributes: str) -> set[str]:
+    """The words of an element's class, id and role, without those that only say what its text is about."""
+    names: set[str] = set()
+    for found in NAMES.findall(attributes):
+        for name in "".join(found).lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            names |= words if words <= ASIDE_NAMES | LAYOUT_PARTS else words - LAYOUT_NAMES
+    return names
+
+
 def _place(name: str, attributes: str, outer: Place, number: int) -> Place:
-    names = {x for found in NAMES.findall(attributes) for x in re.split(r"[^a-z]+", "".join(found).lower())}
+    names = _names(attributes)
     if name in ("html", "body"):
         return outer
     if name in ("article", "main") and not (outer.asides and names & ASIDE_NAMES or any(x.replies for x in outer.asides)):
@@ -150,7 +173,9 @@ def first_labels(blocks: list[Block], short: int, long: int, stop_share: float,
         linked = b.link_chars / len("".join(words))
         stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
         if linked > link_share:
-            labels.append(False)
+            # A sentence around a link may belong to the text; a link alone doesn't.
+            sentence = linked < 1 and stops >= 2 * stop_share and b.text.rstrip("\"')”’»")[-1:] in (".", "!", "?")
+            labels.append(None if sentence else False)
         elif len(b.text) < short or b.heading or stops < stop_share:
             labels.append(None)
         else:
@@ -184,9 +209,10 @@ def main_text(html: Column, short: int = 70, long: int = 200, stop_share: float
     """The main text of a page, its blocks joined by an empty line.
 
     Menus, forms, notices and the like go first. Of the other blocks, those with more than
-    `link_share` of link text go, and those with at least `stop_share` of stop words that are
+    `link_share` of link text go unless they are sentences, and those with at least `stop_share` of stop words that are
     longer than `long` characters, or have twice that share and `short` characters, stay. The
-    rest is open and follows its neighbours. NULL and empty pages give an empty text.
+    rest is open and follows its neighbours. NULL and empty pages give an empty text; long pages are
+    read whole.
     """
 
     @F.arrow_udf("string")
