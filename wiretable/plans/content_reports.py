@@ -136,24 +136,17 @@ def decode_error_report(replies: DataFrame, requests: DataFrame, endpoints: Data
     )
     json_kinds = ("json", "map", "ints", "receipt")
     json_ok = F.lit(True)
-    # One strict decoder per declared type; a row is checked only by its own type's.
-    checks = {
-        SERIES_TYPE: decode_json(F.when(F.col("response_type") == SERIES_TYPE, body_col()), SERIES_TYPE)["ok"],
-        COUNTS_TYPE: decode_json(F.when(F.col("response_type") == COUNTS_TYPE, body_col()), COUNTS_TYPE)["ok"],
-        INTS_TYPE: decode_json(F.when(F.col("response_type") == INTS_TYPE, body_col()), INTS_TYPE)["ok"],
-        RECEIPT_TYPE: decode_json(F.when(F.col("response_type") == RECEIPT_TYPE, body_col()), RECEIPT_TYPE)["ok"],
-    }
-    for ddl, ok in checks.items():
-        json_ok = F.when(F.col("response_type") == ddl, ok).otherwise(json_ok)
+    # One strict decoder for each type that the registry declares; a row is checked only by its own type's.
+    declared = endpoints.filter(F.col("body_kind").isin(*json_kinds) & ~F.col("response_type").isin("string", "binary"))
+    for ddl in sorted(r["response_type"] for r in declared.select("response_type").distinct().collect()):
+        own = F.col("response_type") == ddl
+        json_ok = F.when(own, decode_json(F.when(own, body_col()), ddl)["ok"]).otherwise(json_ok)
     reason = F.when(kind.isin(*json_kinds), F.when(~json_ok, F.lit("bad_json"))).otherwise(text_reason)
     # Exploding keeps rows with a reason; a filter would work out every reason twice.
     found = F.explode(F.array_compact(F.array(reason)))
     return rows.select("response_id", "request_id", "body_kind", found.alias("reason"))
 
 
-RECEIPT_TYPE = "struct<n_bytes:bigint,md5:string>"
-
-
 def duplicate_bodies(replies: DataFrame) -> DataFrame:
     rows = replies.filter((status_col() == 200) & F.col("url").isNotNull() & (F.length(body_col()) > 0))
     return (
