@@ -141,5 +141,5 @@ def test_replies_are_passed_on_before_their_input_batch_ends(spark, monkeypatch)
     monkeypatch.setattr(type(df), "mapInArrow", lambda self, run, schema: taken.setdefault("run", run))
     send_requests(df, request_struct(F.lit("GET"), F.col("url")), keys=["id"], session_factory=MadeUpServer)
     request = [{"method": "GET", "url": f"https://h.example/{k}", "headers": None, "body": None} for k in range(9)]
-    batch = pa.record_batch({"id": list(range(9)), "__request": request})
+    batch = pa.record_batch({"id": list(range(9)), "__request": request, "__timeout": [30.0] * 9})
     assert [b.num_rows for b in taken["run"](iter([batch]))] == [3, 3, 3]
