@@ -72,9 +72,10 @@ def test_slow_host_is_capped_and_holds_nobody_back(spark, tmp_path):
 
 
 def test_side_by_side_keeps_order_in_a_group_and_reports_a_failed_session():
-    calls = [(f"g{k % 3}", k) for k in range(2000)]
+    calls = [(f"g{k % 3}", 1, k) for k in range(2000)]
     got = list(fetch._side_by_side(iter(calls), lambda session, k: k, object))
     assert sorted(got) == list(range(2000))
+    assert all([k for k in got if k % 3 == g] == list(range(g, 2000, 3)) for g in range(3))
 
     def no_session():
         raise OSError("no client")
@@ -83,6 +84,29 @@ def test_side_by_side_keeps_order_in_a_group_and_reports_a_failed_session():
         list(fetch._side_by_side(iter(calls), lambda session, k: k, no_session))
 
 
+def test_more_waiting_calls_than_are_made_at_once_hold_no_other_host_back(monkeypatch):
+    monkeypatch.setattr(fetch, "CALLS_AT_ONCE", 4)
+    calls = [("slow", 1, k) for k in range(40)] + [("fast", 1, 100 + k) for k in range(40)]
+
+    def call(session, k):
+        time.sleep(0.02 if k < 100 else 0)
+        return k
+
+    got = list(fetch._side_by_side(iter(calls), call, object))
+    assert sorted(got) == sorted(k for *_, k in calls)
+    assert got.index(139) < got.index(10)
+    # Without memory for waiting calls, one is made after the other.
+    monkeypatch.setattr(fetch, "WAITING_BYTES", 1)
+    assert list(fetch._side_by_side(iter(calls), call, object)) == [k for *_, k in calls]
+    # A reader that stops early gets away without making all calls.
+    monkeypatch.setattr(fetch, "WAITING_BYTES", 1000)
+    made = []
+    results = fetch._side_by_side(iter(calls), lambda session, k: made.append(k) or call(session, k), object)
+    next(results)
+    results.close()
+    assert len(made) < len(calls)
+
+
 WANT = {
     "string": {"text": "café", "json": '{"k": 7, "more": true}', "list": "[1, 2]", "bad": "{"},
     "binary": {"text": b"caf\xe9", "json": b'{"k": 7, "more": true}', "list": b"[1, 2]", "bad": b"{"},

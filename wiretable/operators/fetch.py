@@ -73,8 +73,10 @@ _PARTITION = "__partition"
 #: Replies are passed on when they hold so many bytes, or are so many.
 REPLY_BYTES = 32 << 20
 REPLY_ROWS = 10_000
-#: With a cap per host, a task takes so many calls before it passes on the first one's result.
-CALLS_AHEAD = 512
+#: With a cap per host, a task makes so many calls at once, unread results included.
+CALLS_AT_ONCE = 512
+#: Requests that wait for their host may take so many bytes of a task before it reads no more of them.
+WAITING_BYTES = 64 << 20
 
 
 def request_struct(method: Column, url: Column, headers: Column | None = None, body: Column | None = None) -> Column:
@@ -158,12 +160,15 @@ def _arrow_type(field: T.StructField) -> pa.DataType:
 def _side_by_side(calls: Iterator[tuple], call: Callable, new_session: Callable) -> Iterator[tuple]:
     """Make the calls of one group in turn and those of different groups at once.
 
-    ``calls`` are pairs of group and row. Results come in the order in which calls end.
+    ``calls`` are triples of group, size in bytes and row. Results come in the order in which
+    calls end. Rows of a slow group wait in memory while those of other groups are read and
+    called; only ``WAITING_BYTES`` of waiting rows stop the reading.
     """
     waiting: dict[str, deque] = {}
     idle: list = []
     done: queue.SimpleQueue = queue.SimpleQueue()
     lock = threading.Lock()
+    room = threading.Semaphore(CALLS_AT_ONCE)
 
     def run_group(group: str) -> None:
         try:
@@ -171,36 +176,47 @@ def _side_by_side(calls: Iterator[tuple], call: Callable, new_session: Callable)
                 session = idle.pop() if idle else None
             session = session or new_session()
             while True:
+                room.acquire()
                 with lock:
                     if not waiting[group]:
                         del waiting[group]
                         idle.append(session)
+                        room.release()
                         return
-                    row = waiting[group].popleft()
-                done.put(call(session, row))
+                    size, row = waiting[group].popleft()
+                done.put((size, call(session, row)))
         except Exception as exc:
-            done.put(exc)
+            done.put((0, exc))
 
-    def next_result() -> tuple:
-        result = done.get()
+    def next_result() -> tuple[int, tuple]:
+        size, result = done.get()
+        room.release()
         if isinstance(result, Exception):
             raise result
-        return result
-
-    with ThreadPoolExecutor(max_workers=CALLS_AHEAD) as pool:
-        ahead = 0
-        for group, row in calls:
-            if ahead == CALLS_AHEAD:
-                yield next_result()
-                ahead -= 1
+        return size, result
+
+    with ThreadPoolExecutor(max_workers=CALLS_AT_ONCE) as pool:
+        try:
+            ahead = held = 0
+            for group, size, row in calls:
+                while ahead and (held + size > WAITING_BYTES or not done.empty()):
+                    ended, result = next_result()
+                    ahead, held = ahead - 1, held - ended
+                    yield result
+                with lock:
+                    starts = group not in waiting
+                    waiting.setdefault(group, deque()).append((size, row))
+                if starts:
+                    pool.submit(run_group, group)
+                ahead, held = ahead + 1, held + size
+            for _ in range(ahead):
+                yield next_result()[1]
+        finally:
+            # After a failure or an early end, threads find nothing more to call and room to stop.
             with lock:
-                starts = group not in waiting
-                waiting.setdefault(group, deque()).append(row)
-            if starts:
-                pool.submit(run_group, group)
-            ahead += 1
-        for _ in range(ahead):
-            yield next_result()
+                for rows in waiting.values():
+                    rows.clear()
+            room.release(CALLS_AT_ONCE)
 
 
 def _deal_groups(calls: DataFrame, n: int) -> DataFrame:
@@ -268,9 +284,10 @@ def send_requests(
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             columns = [batch.column(c) for c in (*keys, _REQUEST, _TIMEOUT, *([_RECORDED] if staged else []))]
+            size = batch.nbytes // max(batch.num_rows, 1)
             for i in range(batch.num_rows):
                 row = [c[i].as_py() for c in columns]
-                yield batch.column(_GROUP)[i].as_py() if threaded else None, row
+                yield batch.column(_GROUP)[i].as_py() if threaded else None, size, row
 
     def call(session, row: list) -> tuple:
         request_, wait, rec = row[len(keys)], row[len(keys) + 1], row[-1] if staged else None
@@ -294,7 +311,7 @@ def send_requests(
                 results = _side_by_side(rows(batches), call, new_session)
             else:
                 main = new_session()
-                results = (call(main, row) for _, row in rows(batches))
+                results = (call(main, row) for *_, row in rows(batches))
             held, size = [], 0
             for result in results:
                 held.append(result)
