@@ -32,6 +32,8 @@ WORDS, BIGRAMS = 1 << 17, 1 << 18
 #: Stands for the end of a text, which is counted as a word and comes before the next first word.
 END = seeded(40)
 PART = 4 << 20
+#: A task counts the words of about so many bytes of text.
+TASK_BYTES = 16 << 20
 #: What is dealt out, and its columns: bigrams of two frequent words, rare words with the frequent
 #: one before them, frequent words after a rare one, both words of rare bigrams, their second words.
 FREQUENT, RARE, AFTER_RARE, BOTH_RARE, SECOND = 1, 2, 3, 4, 5
@@ -155,6 +157,12 @@ def by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]
             yield k, order[ends[k] : ends[k + 1]]
 
 
+def text_buckets(df: DataFrame, text: str, least: int) -> int:
+    """How many tasks share the counting of these texts: `least`, and more for more than 16 MB of text each."""
+    size = df.agg(F.sum(F.octet_length(text))).first()[0]
+    return max(least, -(-(size or 0) // TASK_BYTES))
+
+
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,7 +207,7 @@ def train_text_model(df: DataFrame, text: str, buckets: int, words: int = WORDS,
     """Count words and bigrams of all texts and learn the mixture. NULL counts as an empty text.
 
     `buckets` tasks count the bigrams; each holds its share of the distinct ones of every 4 MB of
-    text. `words` and `bigrams` bound the tables that travel to all tasks.
+    text, so their number must grow with the texts: `text_buckets` gives it. `words` and `bigrams` bound the tables that travel to all tasks.
     """
     texts = df.select(F.col(text).alias("text"))
     counted = WorkingTables(df.sparkSession, "word-counts").save(_count_words(texts))
@@ -356,7 +364,7 @@ def score_texts(df: DataFrame, id_column: str, text: str, training: str, model:
                     packed.append(np.concatenate([rows, *values_of]).astype(np.uint32).tobytes())
                 else:
                     rows, place = np.unique(rows, return_inverse=True)
-                    packed.append(rows.astype(np.uint32).tobytes() + np.concatenate([np.bincount(place, v) for v in values_of]).astype(np.float32).tobytes())
+                    packed.append(np.concatenate([np.bincount(place, v) for v in values_of]).astype(float).tobytes() + rows.astype(np.uint32).tobytes())
                 blocks.append(block)
                 at += len(own_keys)
             yield pa.record_batch([pa.array([kind] * len(blocks), pa.int32()), pa.array(blocks, pa.int64()), pa.nulls(len(blocks), ids_type), pa.array(packed, pa.binary())], ["kind", "block", "ids", "packed"])
@@ -378,9 +386,9 @@ def score_texts(df: DataFrame, id_column: str, text: str, training: str, model:
                 number, counts = np.frombuffer(x, np.uint32).reshape(2, -1)
                 second[number] = counts
             elif kind:
-                rows, *sums_of = np.frombuffer(x, np.uint32).reshape(4, -1)
-                for of, v in zip((1, 2, 3), sums_of, strict=True):
-                    found[of][rows] += v.view(np.float32)
+                # Three 64-bit sums and a 32-bit number for each row.
+                size = len(x) // 28
+                found[1:4, np.frombuffer(x, np.uint32, size, 24 * size)] += np.frombuffer(x, float, 3 * size).reshape(3, -1)
         found[3] += np.bincount(rows_of, model.log_bigram(first, both, second), n)
         columns = [pa.array(found[0].astype(np.int64)), pa.array(np.round(found[1]).astype(np.int64)), pa.array(found[2]), pa.array(found[3])]
         return pa.table([ids[head].values, pa.array(found[4] > 0), *columns], names=[id_column, "training", *sums])

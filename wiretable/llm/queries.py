@@ -112,8 +112,9 @@ def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None
 def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probabilities of every document; a seventh is held out from training."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", (~held_out("doc_id", 7)).alias("training"))
-    model = language_model.train_text_model(docs.filter("training"), "text", _parts(spark))
-    found = language_model.score_texts(docs, "doc_id", "text", "training", model, _parts(spark))
+    buckets = language_model.text_buckets(docs, "text", _parts(spark))
+    model = language_model.train_text_model(docs.filter("training"), "text", buckets)
+    found = language_model.score_texts(docs, "doc_id", "text", "training", model, buckets)
     return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
