@@ -121,10 +121,11 @@ def shingles(rows: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray
     total = np.zeros(n, np.uint64)
     whole = np.ones(n, bool)
     for k in range(size):
+        left = max(n - k, 0)
         same = np.zeros(n, bool)
-        same[: n - k] = rows[k:] == rows[: n - k]
+        same[:left] = rows[k:] == rows[:left]
         shifted = np.zeros(n, np.uint64)
-        shifted[: n - k] = words[k:] * seeded(k)
+        shifted[:left] = words[k:] * seeded(k)
         total += np.where(same, shifted, np.uint64(0))
         whole &= same
     first = np.ones(n, bool)
