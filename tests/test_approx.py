@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import regex
 
@@ -122,3 +123,14 @@ def test_soft_error_quality(spark, data_dir, scale):
     assert q["accuracy"] >= 0.95 and q["recall"] >= 0.8, q
     scored = runs.soft_error_classifier(spark, base).collect()
     assert all(0.0 <= r.p_soft_error <= 1.0 for r in scored)
+
+
+def test_signatures_are_passed_on_in_small_batches():
+    from wiretable.plans.approx import _SHINGLES_AT_ONCE, _shingle_signatures
+
+    # Made-up texts of 1,000 words each, and one that alone has more shingles than a batch holds.
+    texts = [" ".join(f"w{k}x{n}" for n in range(1000)) for k in range(300)] + [" ".join(map(str, range(150_000)))]
+    pages = pa.record_batch([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], ["response_id", "text"])
+    found = list(_shingle_signatures(iter([pages])))
+    assert sum(b.num_rows for b in found) == len(texts) and len(found) >= 5
+    assert all(b.num_rows == 1 or len(b.column("shingles").flatten()) < _SHINGLES_AT_ONCE + 150_000 for b in found)

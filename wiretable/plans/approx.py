@@ -7,7 +7,10 @@ use map-side partial aggregation.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,19 +70,18 @@ _ROWS = _NUM_HASHES // _BANDS
 _SIGNATURE_SEED = 20_260_301
 
 
-_SIGNATURE = "struct<shingles:array<bigint>,sig:array<bigint>>"
+#: Shingles are hashed and passed on in blocks of about so many, however many pages a task has.
+_SHINGLES_AT_ONCE = 1 << 16
 
 
-@F.pandas_udf(_SIGNATURE)
-def _shingle_signature(texts: pd.Series) -> pd.DataFrame:
-    """Per text: distinct 64-bit hashes of its 3-word shingles and their MinHash signature.
+def _shingle_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text of three words or more: distinct 64-bit hashes of its 3-word shingles and their MinHash signature.
 
     Words are the lower-cased text split on every character that is not a letter or
     digit. The 64 MinHash values are min over shingles of the multiply-shift hash
-    ((a_i * h + b_i) mod 2^64) >> 32, with fixed random odd a_i, computed for all
+    ((a_i * h + b_i) mod 2^64) >> 32, with fixed random odd a_i, computed for many
     shingles of a page at once with numpy's wrapping uint64 arithmetic.
     """
-    import numpy as np
     import regex
     import xxhash
 
@@ -87,30 +89,39 @@ def _shingle_signature(texts: pd.Series) -> pd.DataFrame:
     rng = np.random.default_rng(_SIGNATURE_SEED)
     a = (rng.integers(0, 2**63, _NUM_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1))[:, None]
     b = rng.integers(0, 2**63, _NUM_HASHES, dtype=np.uint64)[:, None]
-    shingles_out: list = []
-    sigs: list = []
-    for text in texts:
-        words = [w for w in splitter.split(text.lower())] if text is not None else []
-        words = [w for w in words if w]
-        if len(words) < 3:
-            shingles_out.append(None)
-            sigs.append(None)
-            continue
-        hashes = sorted({xxhash.xxh64_intdigest(" ".join(words[k:k + 3])) - (1 << 63) for k in range(len(words) - 2)})
-        h = np.array(hashes, dtype=np.int64).view(np.uint64)[None, :]
+
+    def signature(hashes: np.ndarray) -> np.ndarray:
+        blocks = np.split(hashes.view(np.uint64), range(_SHINGLES_AT_ONCE, len(hashes), _SHINGLES_AT_ONCE))
         with np.errstate(over="ignore"):
-            sig = ((a * h + b) >> np.uint64(32)).min(axis=1).astype(np.int64)
-        shingles_out.append(hashes)
-        sigs.append(sig.tolist())
-    return pd.DataFrame({"shingles": shingles_out, "sig": sigs})
+            return np.min([((a * h + b) >> np.uint64(32)).min(axis=1) for h in blocks], axis=0).astype(np.int64)
+
+    def lists(arrays: list[np.ndarray]) -> pa.ListArray:
+        ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays)))
+
+    def to_batch(ids: list, shingles: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(ids, pa.int64()), lists(shingles), lists([signature(x) for x in shingles])], ["response_id", "shingles", "sig"])
+
+    for batch in batches:
+        ids, shingles, size = [], [], 0
+        for response_id, text in zip(batch.column("response_id"), batch.column("text")):
+            words = [w for w in splitter.split((text.as_py() or "").lower()) if w]
+            if len(words) < 3:
+                continue
+            found = {xxhash.xxh64_intdigest(" ".join(words[k:k + 3])) - (1 << 63) for k in range(len(words) - 2)}
+            ids.append(response_id.as_py())
+            shingles.append(np.sort(np.fromiter(found, np.int64, len(found))))
+            size += len(found)
+            if size >= _SHINGLES_AT_ONCE:
+                yield to_batch(ids, shingles)
+                ids, shingles, size = [], [], 0
+        if ids:
+            yield to_batch(ids, shingles)
 
 
 def page_shingles(pages: DataFrame) -> DataFrame:
     """Per page with at least three words: shingle hashes and MinHash signature."""
-    sig = _shingle_signature(F.col("text"))
-    return pages.select("response_id", sig.alias("s")).filter(F.col("s.shingles").isNotNull()).select(
-        "response_id", F.col("s.shingles").alias("shingles"), F.col("s.sig").alias("sig")
-    )
+    return pages.select("response_id", "text").mapInArrow(_shingle_signatures, "response_id bigint, shingles array<bigint>, sig array<bigint>")
 
 
 def near_duplicate_pages(
