@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from tests import brute
 from wiretable.plans import runs
@@ -134,3 +135,17 @@ def test_signatures_are_passed_on_in_small_batches():
     found = list(_shingle_signatures(iter([pages])))
     assert sum(b.num_rows for b in found) == len(texts) and len(found) >= 5
     assert all(b.num_rows == 1 or len(b.column("shingles").flatten()) < _SHINGLES_AT_ONCE + 150_000 for b in found)
+
+
+def test_weighted_pages_stay_in_their_tasks(spark):
+    from wiretable.plans.soft_errors import with_balanced_weights
+
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        weighted = with_balanced_weights(spark.range(0, 800, 1, 8).selectExpr("id", "cast(id % 4 = 0 as double) label"))
+        assert weighted.select(F.spark_partition_id()).distinct().count() == 8
+        assert {tuple(r) for r in weighted.select("label", "weight").distinct().collect()} == {(0.0, 800 / 1200), (1.0, 2.0)}
+    finally:
+        spark.conf.set(limit, before)

@@ -46,7 +46,8 @@ def with_balanced_weights(labelled: DataFrame) -> DataFrame:
     weights = counts.select(
         "label", (F.sum("n_label").over(Window.partitionBy()) / (F.lit(2.0) * F.col("n_label"))).alias("weight")
     )
-    return labelled.join(weights, "label")
+    # Joined by label instead, all pages of a class would land in one task.
+    return labelled.join(F.broadcast(weights), "label")
 
 
 def fit_soft_error_model(pages: DataFrame, model_path: str) -> PipelineModel:
