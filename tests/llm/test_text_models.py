@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wiretable.llm import fingerprints, language_id, language_model, near_duplicates, sentencepiece_codec, toxicity, wordhash
+from wiretable.llm import fingerprints, language_id, language_model, near_duplicates, queries, sentencepiece_codec, toxicity, wordhash
 
 
 def made_up_text(seed: int, words: int) -> list[str]:
@@ -169,3 +169,21 @@ def test_pieces_decode_to_the_text_and_paths_agree(spark):
     words = ["▁unbelievable", "▁漢🎉é", "▁▁▁", "\n", "internationalization"]
     by_table = sentencepiece_codec.encode_words(spark.createDataFrame([(w,) for w in words], "word string"), pieces)
     assert {x.word: x.ids for x in by_table.collect()} == {w: sentencepiece_codec.encode_word(w, pieces) for w in words}
+
+
+def test_shared_starts_of_words_change_no_path():
+    pieces, begun = sentencepiece_codec.load_pieces(), {}
+    words = ["▁international", "▁internal", "▁inter", "▁in", "▁interessant", "漢🎉é", "漢🎉éabc", "\n", "▁international"]
+    assert [sentencepiece_codec.encode_word(w, pieces, begun) for w in words] == [sentencepiece_codec.encode_word(w, pieces) for w in words]
+    assert "▁inte" in begun
+
+
+def test_documents_are_encoded_and_checked_in_one_python_pass(spark, tmp_path):
+    texts = ["Hello world", " two  spaces", "漢字 \x00 🎉", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_pieces(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
+    rows = {r.doc_id: r for r in found.collect()}
+    assert len(rows) == len(texts) and all(r.same_text for r in rows.values())
+    assert rows[4].ids is None and rows[3].ids == [] and rows[0].n_pieces == len(rows[0].ids) > 0

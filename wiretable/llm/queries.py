@@ -126,10 +126,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
-    pieces = sentencepiece_codec.load_pieces()
-    found = sentencepiece_codec.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), "text", "ids", pieces)
-    decoded = sentencepiece_codec.decode_ids(F.col("ids"), spark, pieces)
-    return found.select("doc_id", "ids", F.size(F.coalesce("ids", F.array())).cast("long").alias("n_pieces"), decoded.eqNullSafe(F.col("text")).alias("same_text"))
+    # The ids take the place of the text, so no task holds texts that it has encoded and checked.
+    texts = _table(spark, folder, "documents").select("doc_id", F.col("text").alias("ids"))
+    found = sentencepiece_codec.encode_texts(texts, "ids", "ids", sentencepiece_codec.load_pieces(), "same_text")
+    return found.select("doc_id", "ids", F.size(F.coalesce("ids", F.array())).cast("long").alias("n_pieces"), "same_text")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

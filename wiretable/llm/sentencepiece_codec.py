@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,12 +30,15 @@ WORD = f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
 MERGES = 2
 #: So many words beyond the frequent ones does a task keep in memory.
 HELD_WORDS = 200_000
+#: Words share the paths through so many first characters; a task keeps so many of these.
+SHARED_START = 5
+HELD_STARTS = 50_000
 
 
 class Pieces(NamedTuple):
     """`scores` has the ids and log-scores of pieces that stand for text; `bytes_of` all pieces.
 
-    `lengths` has the lengths of the pieces that end with two given characters.
+    `lengths` has the lengths of the pieces that end with three given characters.
     """
 
     scores: dict[str, tuple[int, float]]
@@ -74,8 +78,8 @@ def load_pieces(model_file: str | None = None) -> Pieces:
         raise ValueError("the model has pieces that go over the ends of words")
     lengths = defaultdict(set)
     for piece in scores:
-        if len(piece) > 1:
-            lengths[piece[-2:]].add(len(piece))
+        if len(piece) > 2:
+            lengths[piece[-3:]].add(len(piece))
     lengths = {end: tuple(sorted(found)) for end, found in lengths.items()}
     return Pieces(scores, byte_ids, bytes_of, max(map(len, scores)), min(s for _, s in scores.values()) - 10, lengths)
 
@@ -132,13 +136,15 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     return lattice.select("word", best_path(F.col("edges")["ending"], pieces.longest).alias("ids"))
 
 
-def encode_word(word: str, pieces: Pieces) -> list[int]:
-    """The best path of one word, by the same rule as `encode_words`."""
-    scores, best, back = pieces.scores, [0.0], []
-    for end, char in enumerate(word, 1):
+def _extend(word: str, best: list[float], back: list[tuple[int, int]], pieces: Pieces) -> None:
+    """Carry the best paths, known for the first `len(back)` characters, on to the end of the word."""
+    scores, lengths = pieces.scores, pieces.lengths
+    for end in range(len(back) + 1, len(word) + 1):
+        char = word[end - 1]
         k, score = scores.get(char) or (_unknown(ord(char)), pieces.unknown_score)
         top, length = best[-1] + score, 1
-        for n in pieces.lengths.get(word[end - 2 : end], ()) if end > 1 else ():
+        longer = lengths.get(word[end - 3 : end], ()) if end > 2 else ()
+        for n in (2, *longer) if end > 1 else ():
             if n > end:
                 break
             piece = scores.get(word[end - n : end])
@@ -146,6 +152,22 @@ def encode_word(word: str, pieces: Pieces) -> list[int]:
                 top, length, k = piece[1] + best[end - n], n, piece[0]
         best.append(top)
         back.append((length, k))
+
+
+def encode_word(word: str, pieces: Pieces, begun: dict[str, tuple] | None = None) -> list[int]:
+    """The best path of one word, by the same rule as `encode_words`.
+
+    `begun` keeps the paths through the first characters, which many words share.
+    """
+    start = word[:SHARED_START]
+    known = begun.get(start) if begun is not None else None
+    best, back = map(list, known or ([0.0], []))
+    if known is None and begun is not None:
+        _extend(start, best, back, pieces)
+        if len(begun) >= HELD_STARTS:
+            begun.clear()
+        begun[start] = tuple(best), tuple(back)
+    _extend(word, best, back, pieces)
     ids, at = [], len(word)
     while at:
         length, k = back[at - 1]
@@ -154,12 +176,11 @@ def encode_word(word: str, pieces: Pieces) -> list[int]:
     return ids[::-1]
 
 
-def _final_ids(ids: Iterable[int], pieces: Pieces) -> bytes:
+def _final_ids(ids: list[int], pieces: Pieces) -> bytes:
     """Ids as 32-bit integers, characters without a piece as the ids of their bytes."""
-    found: list[int] = []
-    for k in ids:
-        found += [k] if k >= 0 else [pieces.byte_ids[b] for b in chr(-1 - k).encode()]
-    return np.array(found, np.int32).tobytes()
+    if min(ids, default=0) < 0:
+        ids = [x for k in ids for x in ([k] if k >= 0 else [pieces.byte_ids[b] for b in chr(-1 - k).encode()])]
+    return array("i", ids).tobytes()
 
 
 def frequent_words(df: DataFrame, text: str, pieces: Pieces, rows: int = 20_000, size: int = 100_000) -> dict[str, bytes]:
@@ -197,14 +218,14 @@ def encode_texts(df: DataFrame, text: str, ids: str, pieces: Pieces, same_text:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, pieces = shared.value[0], Pieces(*shared.value[1])
-        known = dict(frequent)
+        known, begun = dict(frequent), {}
         bytes_of = np.array(pieces.bytes_of, object)
         for batch in batches:
             texts, found, same = batch.column(batch.num_columns - 1), [], []
             for text in texts:
                 words = words_of(text.as_py() or "")
                 for word in set(words).difference(known):
-                    known[word] = _final_ids(encode_word(word, pieces), pieces)
+                    known[word] = _final_ids(encode_word(word, pieces, begun), pieces)
                 found.append(b"".join([known[word] for word in words]))
                 if same_text:
                     same.append(b"".join(bytes_of[np.frombuffer(found[-1], np.int32)])[1:] == (text.as_py() or "").encode())
