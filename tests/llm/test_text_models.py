@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -187,3 +188,28 @@ def test_documents_are_encoded_and_checked_in_one_python_pass(spark, tmp_path):
     rows = {r.doc_id: r for r in found.collect()}
     assert len(rows) == len(texts) and all(r.same_text for r in rows.values())
     assert rows[4].ids is None and rows[3].ids == [] and rows[0].n_pieces == len(rows[0].ids) > 0
+
+
+def test_every_word_goes_through_the_table_of_pieces(spark, monkeypatch):
+    pieces = sentencepiece_codec.load_pieces()
+    long = "".join(made_up_text(5, 600))
+    texts = ["unbelievable words", "words 漢🎉é once", None, "", long, "unbelievable"]
+    split = re.compile(sentencepiece_codec.WORD)
+    spaced = [x and "▁" + x.replace(" ", "▁") for x in texts]
+    # None is frequent, and a task soon forgets the words that it has met.
+    monkeypatch.setattr(sentencepiece_codec, "frequent_words", lambda *_: {})
+    monkeypatch.setattr(sentencepiece_codec, "HELD_WORDS", 1)
+    monkeypatch.setattr(sentencepiece_codec, "HELD_EDGES", 7)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        df = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
+        found = sentencepiece_codec.encode_texts(df, "text", "ids", pieces, "same_text")
+        assert found._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") == 2
+        rows = found.collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [(x.id, x.text, x.same_text) for x in rows] == [(k, x, True) for k, x in enumerate(texts)]
+    for x, text in zip(rows, spaced, strict=True):
+        ids = [k for w in split.findall(text or "") for k in sentencepiece_codec.encode_word(w, pieces)]
+        assert (x.ids or []) == [k for i in ids for k in ([i] if i >= 0 else [pieces.byte_ids[b] for b in chr(-1 - i).encode()])]
+    assert len(long) > 2 * sentencepiece_codec.PART

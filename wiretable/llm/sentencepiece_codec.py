@@ -1,10 +1,11 @@
 """SentencePiece encoding and decoding of text columns with a given piece file.
 
-A word's segmentation is the best path through the lattice of its pieces. For the frequent words,
-which make up most of any text, the lattice is a table: their substrings, up to the longest piece,
-are joined to the pieces and grouped by word again, and a fold with Spark's `aggregate` finds the
-best path. Rare words are too many for a table that every task could hold, and fetching their paths
-would shuffle all texts, so the tasks find these by the same rule as they meet them.
+A word's segmentation is the best path through the lattice of its pieces. The lattice is a table:
+the substrings of every word are joined to the pieces, and what matches are the lattice's edges.
+A fold over the edges then finds the best paths of many words at once.
+
+Each task lists the words that are new to it before the texts that have them. Words and texts take
+the same way through the joins, which keep their order, so no text or word is shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import os
 import re
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,10 @@ WORD = f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
 MERGES = 2
 #: So many words beyond the frequent ones does a task keep in memory.
 HELD_WORDS = 200_000
+#: So many edges of lattices are folded at once.
+HELD_EDGES = 300_000
+#: Words are cut into parts of so many characters while their substrings are taken.
+PART = 1_000
 #: Words share the paths through so many first characters; a task keeps so many of these.
 SHARED_START = 5
 HELD_STARTS = 50_000
@@ -89,51 +94,134 @@ def text_words(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(SPACE), F.translate(text, " ", SPACE)), F.lit(WORD), F.lit(0))
 
 
-def best_path(edges: Column, longest: int) -> Column:
-    """The ids on the best path. `edges[k]` has the edges that end after character k + 1.
-
-    The fold keeps the best scores of the last `longest` places only. Of equal paths the one with
-    the shorter last piece is taken.
-    """
-    start = F.struct(F.array(F.lit(0.0)).alias("best"), F.array().cast("array<struct<length:int,id:int>>").alias("back"))
-
-    def step(x: Column, ending: Column) -> Column:
-        # `best` ends with the place before this one.
-        paths = F.transform(ending, lambda e: F.struct((e["score"] + F.element_at(x["best"], -e["length"])).alias("score"), (-e["length"]).alias("shorter"), e["id"].alias("id")))
-        top = F.array_max(paths)
-        kept = F.when(F.size(x["best"]) >= longest, F.slice(x["best"], -(longest - 1), longest - 1)).otherwise(x["best"]) if longest > 1 else F.array().cast("array<double>")
-        return F.transform(F.array(top), lambda t: F.struct(F.concat(kept, F.array(t["score"])).alias("best"), F.concat(x["back"], F.array(F.struct((-t["shorter"]).alias("length"), t["id"].alias("id")))).alias("back")))[0]
-
-    def walk(back: Column) -> Column:
-        begin = F.struct(F.size(back).alias("place"), F.array().cast("array<int>").alias("ids"))
+def _unknown(code: Column | int) -> Column | int:
+    """The id of a character without a piece, until its bytes take its place."""
+    return -1 - code
 
-        def take(x: Column, k: Column) -> Column:
-            at = F.element_at(back, k)
-            return F.when(x["place"] == k, F.struct((k - at["length"]).alias("place"), F.concat(x["ids"], F.array(at["id"])).alias("ids"))).otherwise(x)
 
-        return F.aggregate(F.sequence(F.size(back), F.lit(1), F.lit(-1)), begin, take, lambda x: F.reverse(x["ids"]))
+def word_edges(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """The lattices of words: a row for each piece in a word, by its end and length.
 
-    return F.aggregate(edges, start, step, lambda x: walk(x["back"]))
+    Appends the piece's `id`. Every character has an edge of its own. `word` stays in the first row
+    of its word only; rows without a word pass as they are. The order of rows is kept.
+    """
+    spark = words.sparkSession
+    # These are the pieces of one file, so they fit into every task.
+    table = F.broadcast(spark.createDataFrame([(p, k) for p, (k, _) in pieces.scores.items()], "piece string, id int"))
+    tails = F.broadcast(spark.createDataFrame([(t, list(n)) for t, n in pieces.lengths.items()], "tail string, lengths array<int>"))
+    others = [F.col(c) for c in words.columns if c != "word"]
+    # Long words are cut, as finding a place in a string takes longer the further on it is. Each part repeats the characters before it.
+    before = F.least("cut", F.lit(pieces.longest - 1))
+    cuts = words.select(*others, "word", F.explode_outer(F.sequence(F.lit(0), F.length("word") - 1, F.lit(PART))).alias("cut"))
+    cuts = cuts.select(*others, F.when(F.col("cut") == 0, F.col("word")).alias("word"), before.alias("known"), F.when(F.length("word") <= PART, F.col("word")).otherwise(F.col("word").substr(F.col("cut") - before + 1, before + PART)).alias("part"))
+    ends = cuts.select(*others, "word", "part", "known", F.explode_outer(F.sequence(F.col("known") + 1, F.length("part"))).alias("end"))
+    ends = ends.withColumn("tail", F.when(F.col("end") > 2, F.col("part").substr(F.col("end") - 2, F.lit(3)))).join(tails, "tail", "left")
+    lengths = F.when(F.col("end").isNotNull(), F.concat(F.array(F.lit(1), F.lit(2)), F.coalesce("lengths", F.array().cast("array<int>"))))
+    spans = ends.select(*others, "word", "part", "known", "end", F.explode_outer(lengths).alias("length")).filter("end is null or length <= end")
+    joined = spans.withColumn("piece", F.col("part").substr(F.col("end") - F.col("length") + 1, F.col("length"))).join(table, "piece", "left").filter("end is null or length = 1 or id is not null")
+    first = F.when(F.col("end") == 1, F.col("word")).alias("word")
+    return joined.select(*others, first, F.coalesce("id", _unknown(F.ascii("piece"))).alias("id"))
+
+
+def _sizes_and_scores(pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths and log-scores by id; the last place, which ids below 0 take, is for characters without a piece."""
+    sizes, scores = np.ones(len(pieces.bytes_of) + 1, np.int32), np.full(len(pieces.bytes_of) + 1, float(pieces.unknown_score))
+    for piece, (k, score) in pieces.scores.items():
+        sizes[k], scores[k] = len(piece), score
+    return sizes, scores
+
+
+def _best_paths(starts: np.ndarray, ids: np.ndarray, length: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids on the best paths of words, whose edges begin at `starts`, and where each word's ids end.
+
+    Of equal paths the one with the shorter last piece is taken.
+    """
+    # An edge of length 1 is the first one that ends at its place. Each word has one more place, its start.
+    groups = np.flatnonzero(length == 1)
+    sizes = np.diff(groups, append=len(length))
+    begin = np.searchsorted(groups, starts)
+    chars = np.diff(begin, append=len(groups))
+    word = np.repeat(np.arange(len(starts)), chars)
+    depth = np.arange(len(groups)) - begin[word]
+    place = np.arange(len(groups)) + word + 1
+    # The places after the first characters of all words come first, then those after the second.
+    order = np.argsort(depth, kind="stable")
+    sizes, place = sizes[order], place[order]
+    new = np.cumsum(sizes) - sizes
+    edges = np.arange(len(length)) + np.repeat(groups[order] - new, sizes)
+    length, ids, score = length[edges], ids[edges], score[edges]
+    source = np.repeat(place, sizes) - length
+    best, back = np.zeros(len(groups) + len(starts)), np.zeros(len(groups) + len(starts), np.int64)
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(depth))])
+    ends = np.append(new, len(length))
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        low, high = ends[a], ends[b]
+        paths = score[low:high] + best[source[low:high]]
+        top = np.maximum.reduceat(paths, new[a:b] - low)
+        best[place[a:b]] = top
+        equal = np.flatnonzero(paths == np.repeat(top, sizes[a:b])) + low
+        back[place[a:b]] = equal[np.searchsorted(equal, new[a:b])]
+    # Walk back from the ends of all words together.
+    start = begin + np.arange(len(starts))
+    at, left, steps = start + chars, np.arange(len(starts)), []
+    while len(left):
+        edge = back[at]
+        steps.append((left, ids[edge]))
+        at = at - length[edge]
+        more = at > start[left]
+        at, left = at[more], left[more]
+    stops = np.cumsum(np.bincount(np.concatenate([x for x, _ in steps]), minlength=len(starts)))
+    found = np.empty(stops[-1], np.int32)
+    for k, (words, step) in enumerate(steps, 1):
+        found[stops[words] - k] = step
+    return found, stops
+
+
+class _Lattices:
+    """Collects edges as they come and finds the best paths of words whose edges are complete."""
+
+    def __init__(self, sizes: np.ndarray, scores: np.ndarray) -> None:
+        self.sizes, self.scores = sizes, scores
+        self.held: list[pa.Table] = []
+        self.rows, self.enough = 0, HELD_EDGES
+
+    def add(self, edges: pa.RecordBatch) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+        self.held.append(pa.Table.from_batches([edges.select(["word", "id"])]))
+        self.rows += len(edges)
+        if self.rows >= self.enough:
+            yield from self.paths(complete=False)
+            self.enough = max(HELD_EDGES, 2 * self.rows)
+
+    def all_paths(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+        for batch in batches:
+            yield from self.add(batch)
+        yield from self.paths()
+
+    def paths(self, complete: bool = True) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+        """Words, their ids and where each word's ids end; the last word is kept back unless it is `complete`."""
+        if not self.rows:
+            return
+        edges = pa.concat_tables(self.held)
+        starts = np.flatnonzero(edges["word"].is_valid().to_numpy())
+        end = len(edges) if complete else int(starts[-1])
+        self.held, self.rows = [edges.slice(end)], len(edges) - end
+        if end:
+            ids = edges["id"].to_numpy()[:end]
+            known = np.maximum(ids, -1)
+            words = edges["word"].slice(0, end).drop_null().to_pylist()
+            yield words, *_best_paths(starts[: len(words)], ids, self.sizes[known], self.scores[known])
 
 
-def _unknown(code: Column | int) -> Column | int:
-    """The id of a character without a piece, until its bytes take its place."""
-    return -1 - code
+def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """Best paths of words through their lattices: (word) to (word, ids)."""
+    tables = _sizes_and_scores(pieces)
 
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattices = _Lattices(*tables)
+        for found, ids, stops in lattices.all_paths(batches):
+            yield pa.record_batch([pa.array(found, pa.string()), pa.ListArray.from_arrays(pa.array(np.append(0, stops).astype(np.int32)), pa.array(ids))], ["word", "ids"])
 
-def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Best paths of distinct words by a relational lattice: (word) to (word, ids)."""
-    table = words.sparkSession.createDataFrame([(p, k, float(s)) for p, (k, s) in pieces.scores.items()], "piece string, id int, score double")
-    chars = words.select("word", F.split("word", "").alias("chars"))
-    ends = chars.select("word", "chars", F.explode(F.sequence(F.lit(1), F.size("chars"))).alias("end"))
-    spans = ends.select("word", "chars", "end", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(pieces.longest)))).alias("length"))
-    spans = spans.select("word", "end", "length", F.array_join(F.slice("chars", F.col("end") - F.col("length") + 1, F.col("length")), "").alias("piece"))
-    # The pieces are those of one file, so they fit into every task.
-    joined = spans.join(F.broadcast(table), "piece", "left").filter("id is not null or length = 1")
-    edge = F.struct("length", F.coalesce("id", _unknown(F.ascii("piece"))).alias("id"), F.coalesce("score", F.lit(pieces.unknown_score)).alias("score"))
-    lattice = joined.groupBy("word", "end").agg(F.collect_list(edge).alias("ending"))
-    lattice = lattice.groupBy("word").agg(F.array_sort(F.collect_list(F.struct("end", "ending"))).alias("edges"))
-    return lattice.select("word", best_path(F.col("edges")["ending"], pieces.longest).alias("ids"))
+    return word_edges(words.select("word").filter("word != ''"), pieces).mapInArrow(fold, "word string, ids array<int>")
 
 
 def _extend(word: str, best: list[float], back: list[tuple[int, int]], pieces: Pieces) -> None:
@@ -155,7 +243,7 @@ def _extend(word: str, best: list[float], back: list[tuple[int, int]], pieces: P
 
 
 def encode_word(word: str, pieces: Pieces, begun: dict[str, tuple] | None = None) -> list[int]:
-    """The best path of one word, by the same rule as `encode_words`.
+    """The best path of a single word without Spark, by the same rule as `encode_words`.
 
     `begun` keeps the paths through the first characters, which many words share.
     """
@@ -176,14 +264,23 @@ def encode_word(word: str, pieces: Pieces, begun: dict[str, tuple] | None = None
     return ids[::-1]
 
 
-def _final_ids(ids: list[int], pieces: Pieces) -> bytes:
+def _final_ids(ids: list[int], byte_ids: list[int]) -> bytes:
     """Ids as 32-bit integers, characters without a piece as the ids of their bytes."""
     if min(ids, default=0) < 0:
-        ids = [x for k in ids for x in ([k] if k >= 0 else [pieces.byte_ids[b] for b in chr(-1 - k).encode()])]
+        ids = [x for k in ids for x in ([k] if k >= 0 else [byte_ids[b] for b in chr(-1 - k).encode()])]
     return array("i", ids).tobytes()
 
 
-def frequent_words(df: DataFrame, text: str, pieces: Pieces, rows: int = 20_000, size: int = 100_000) -> dict[str, bytes]:
+def _final_words(paths: Iterable[tuple[list[str], np.ndarray, np.ndarray]], byte_ids: list[int]) -> Iterator[tuple[str, bytes]]:
+    for words, ids, stops in paths:
+        data, unknown = ids.tobytes(), set(np.searchsorted(stops, np.flatnonzero(ids < 0), "right").tolist())
+        begin = 0
+        for k, (word, end) in enumerate(zip(words, stops.tolist(), strict=True)):
+            yield word, _final_ids(ids[begin:end].tolist(), byte_ids) if k in unknown else data[4 * begin : 4 * end]
+            begin = end
+
+
+def frequent_words(df: DataFrame, text: str, pieces: Pieces, rows: int = 20_000, size: int = 300_000) -> dict[str, bytes]:
     """The ids of words that are frequent in a sample of about `rows` texts, `size` at most.
 
     The sample decides only how many words are encoded once for all, not what comes out.
@@ -195,7 +292,7 @@ def frequent_words(df: DataFrame, text: str, pieces: Pieces, rows: int = 20_000,
     # A given number of partitions keeps so small a table from landing in one task.
     parts = df.sparkSession.sparkContext.defaultParallelism
     found = encode_words(top.select("word").repartition(parts, "word"), pieces).toArrow()
-    return {w: _final_ids(k, pieces) for w, k in zip(found["word"].to_pylist(), found["ids"].to_pylist(), strict=True)}
+    return {w: _final_ids(k, pieces.byte_ids) for w, k in zip(found["word"].to_pylist(), found["ids"].to_pylist(), strict=True)}
 
 
 def encode_texts(df: DataFrame, text: str, ids: str, pieces: Pieces, same_text: str | None = None) -> DataFrame:
@@ -204,10 +301,10 @@ def encode_texts(df: DataFrame, text: str, ids: str, pieces: Pieces, same_text:
     NULL stays NULL; an empty text has no ids. A column named like `ids` is replaced. With `same_text`,
     a column of that name says whether the ids decode to the text, from the same pass over it.
     """
-    shared = df.sparkSession.sparkContext.broadcast((frequent_words(df, text, pieces), tuple(pieces)))
+    shared = df.sparkSession.sparkContext.broadcast((frequent_words(df, text, pieces), pieces.byte_ids, pieces.bytes_of, *_sizes_and_scores(pieces)))
     split = re.compile(WORD)
 
-    def words_of(text: str) -> list[str]:
+    def words_of(text: str | None) -> list[str]:
         return split.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
     added = [ids, *([same_text] if same_text else [])]
@@ -215,27 +312,56 @@ def encode_texts(df: DataFrame, text: str, ids: str, pieces: Pieces, same_text:
     schema = df.select(*[F.col(f"`{c}`") for c in kept]).schema.add(ids, T.ArrayType(T.IntegerType()))
     if same_text:
         schema = schema.add(same_text, T.BooleanType())
+    # Each row is one column, which is NULL in the rows of words.
+    rows = df.select(F.struct(F.col(text).alias("_text"), *[F.col(f"`{c}`").alias(f"_{k}") for k, c in enumerate(kept)]).alias("row"))
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = shared.value[0]
+        known: set[str] = set()
+        for batch in batches:
+            rows = batch.column(0)
+            if len(known) > HELD_WORDS:
+                known = set()
+            new = set()
+            for text in rows.field(0):
+                new.update(words_of(text.as_py()))
+            new = [w for w in new if w not in known and w not in frequent]
+            known.update(new)
+            if new:
+                yield pa.record_batch([pa.nulls(len(new), rows.type), pa.array(new, pa.string())], ["row", "word"])
+            yield pa.record_batch([rows, pa.nulls(len(rows), pa.string())], ["row", "word"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, pieces = shared.value[0], Pieces(*shared.value[1])
-        known, begun = dict(frequent), {}
-        bytes_of = np.array(pieces.bytes_of, object)
+        frequent, byte_ids, bytes_of, *tables = shared.value
+        bytes_of, known, lattices, texts_before = np.array(bytes_of, object), dict(frequent), _Lattices(*tables), False
         for batch in batches:
-            texts, found, same = batch.column(batch.num_columns - 1), [], []
-            for text in texts:
-                words = words_of(text.as_py() or "")
-                for word in set(words).difference(known):
-                    known[word] = _final_ids(encode_word(word, pieces, begun), pieces)
-                found.append(b"".join([known[word] for word in words]))
-                if same_text:
-                    same.append(b"".join(bytes_of[np.frombuffer(found[-1], np.int32)])[1:] == (text.as_py() or "").encode())
-                if len(known) > len(frequent) + HELD_WORDS:
-                    known = dict(frequent)
-            ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
-            encoded = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)), mask=texts.is_null())
-            yield pa.record_batch([*batch.columns[: len(kept)], encoded, *([pa.array(same, pa.bool_())] if same_text else [])], [*kept, *added])
-
-    return df.select(*[F.col(f"`{c}`") for c in kept], F.col(text).alias("_text")).mapInArrow(join, schema)
+            is_text = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
+            bounds = [0, *(np.flatnonzero(is_text[1:] != is_text[:-1]) + 1).tolist(), len(is_text)]
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                part = batch.slice(a, b - a)
+                if a == b:
+                    continue
+                if not is_text[a]:
+                    # The words were listed by the same count, so both forget them at the same place.
+                    if texts_before and len(known) > len(frequent) + HELD_WORDS:
+                        known = dict(frequent)
+                    texts_before = False
+                    known.update(_final_words(lattices.add(part), byte_ids))
+                    continue
+                texts_before = True
+                known.update(_final_words(lattices.paths(), byte_ids))
+                texts, *columns = part.column(0).flatten()
+                found, same = [], []
+                for text in texts:
+                    found.append(b"".join([known[word] for word in words_of(text.as_py())]))
+                    if same_text:
+                        same.append(b"".join(bytes_of[np.frombuffer(found[-1], np.int32)])[1:] == (text.as_py() or "").encode())
+                ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
+                encoded = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)), mask=texts.is_null())
+                yield pa.record_batch([*columns, encoded, *([pa.array(same, pa.bool_())] if same_text else [])], [*kept, *added])
+
+    listed = rows.mapInArrow(list_words, T.StructType([T.StructField("row", rows.schema["row"].dataType), T.StructField("word", T.StringType())]))
+    return word_edges(listed, pieces).mapInArrow(join, schema)
 
 
 def decode_ids(ids: Column, spark: SparkSession, pieces: Pieces) -> Column:
