@@ -30,9 +30,11 @@ SPACE = "▁"
 WORD = f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
 MERGES = 2
 #: So many words beyond the frequent ones does a task keep in memory.
-HELD_WORDS = 200_000
+HELD_WORDS = 300_000
 #: So many edges of lattices are folded at once.
-HELD_EDGES = 300_000
+HELD_EDGES = 100_000
+#: The words of so many texts are listed at once.
+LISTED_TEXTS = 1_000
 #: Words are cut into parts of so many characters while their substrings are taken.
 PART = 1_000
 #: Words share the paths through so many first characters; a task keeps so many of these.
@@ -318,8 +320,7 @@ def encode_texts(df: DataFrame, text: str, ids: str, pieces: Pieces, same_text:
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = shared.value[0]
         known: set[str] = set()
-        for batch in batches:
-            rows = batch.column(0)
+        for rows in (b.column(0).slice(k, LISTED_TEXTS) for b in batches for k in range(0, len(b), LISTED_TEXTS)):
             if len(known) > HELD_WORDS:
                 known = set()
             new = set()
