@@ -179,6 +179,31 @@ def test_shared_starts_of_words_change_no_path():
     assert "▁inte" in begun
 
 
+def test_sorted_words_share_the_edges_of_their_common_start(spark, monkeypatch):
+    pieces = sentencepiece_codec.load_pieces()
+    words = ["▁international", "▁internal", "▁inter", "▁interna", "▁漢", "▁漢🎉é", "ab", "ab\x00c", "x" * 2500, "x" * 2501, "\n"]
+    monkeypatch.setattr(sentencepiece_codec, "HELD_EDGES", 3)
+    for size in (3, 100):
+        monkeypatch.setattr(sentencepiece_codec, "SORTED_WORDS", size)
+        found = sentencepiece_codec.encode_words(spark.createDataFrame([(w,) for w in words], "word string").coalesce(1), pieces)
+        assert {x.word: x.ids for x in found.collect()} == {w: sentencepiece_codec.encode_word(w, pieces) for w in words}
+    ((listed, shared),) = sentencepiece_codec._sorted_words(words[:4])
+    rows = spark.createDataFrame(list(zip(listed.to_pylist(), shared.to_pylist(), strict=True)), "word string, shared int").coalesce(1)
+    single = {k for p, (k, _) in pieces.scores.items() if len(p) == 1}
+    edges = sentencepiece_codec.word_edges(rows, pieces).collect()
+    assert sum(x.id in single for x in edges) == len({w[:k] for w in words[:4] for k in range(1, len(w) + 1)})
+
+
+def test_texts_are_cut_at_single_spaces_as_at_many(spark):
+    pieces = sentencepiece_codec.load_pieces()
+    texts = [" a\n b \n\n c ", "\n", " ", "a \n", "one\ntwo three\n", "one  two \n\n  three", "\t a\r\n b\u00a0c", "a▁b c"]
+    found = sentencepiece_codec.encode_texts(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), "text", "ids", pieces)
+    for x in found.collect():
+        words = re.findall(sentencepiece_codec.WORD, "▁" + texts[x.id].replace(" ", "▁"))
+        ids = [k for w in words for k in sentencepiece_codec.encode_word(w, pieces)]
+        assert x.ids == [k for i in ids for k in ([i] if i >= 0 else [pieces.byte_ids[b] for b in chr(-1 - i).encode()])]
+
+
 def test_documents_are_encoded_and_checked_in_one_python_pass(spark, tmp_path):
     texts = ["Hello world", " two  spaces", "漢字 \x00 🎉", "", None]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")

@@ -2,7 +2,8 @@
 
 A word's segmentation is the best path through the lattice of its pieces. The lattice is a table:
 the substrings of every word are joined to the pieces, and what matches are the lattice's edges.
-A fold over the edges then finds the best paths of many words at once.
+A fold over the edges then finds the best paths of many words at once. Sorted words share the edges
+of the first characters that they have in common with the word before.
 
 Each task lists the words that are new to it before the texts that have them. Words and texts take
 the same way through the joins, which keep their order, so no text or word is shuffled.
@@ -19,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,9 @@ HELD_WORDS = 300_000
 HELD_EDGES = 100_000
 #: The words of so many texts are listed at once.
 LISTED_TEXTS = 1_000
+#: So many words are sorted at once, to share edges; words have at most so many first characters in common.
+SORTED_WORDS = 20_000
+COMMON_START = 16
 #: Words are cut into parts of so many characters while their substrings are taken.
 PART = 1_000
 #: Words share the paths through so many first characters; a task keeps so many of these.
@@ -101,27 +106,42 @@ def _unknown(code: Column | int) -> Column | int:
     return -1 - code
 
 
+def _sorted_words(words: Iterable[str]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Sorted words, and how many first characters each shares with the word before it; never all of its own."""
+    words = sorted(words)
+    for k in range(0, len(words), SORTED_WORDS):
+        part = words[k : k + SORTED_WORDS]
+        chars = np.fromiter(map(len, part), np.int32, len(part))
+        starts = np.array(part, f"U{COMMON_START}").view(np.uint32).reshape(len(part), COMMON_START)
+        differ = np.pad(starts[1:] != starts[:-1], ((0, 0), (0, 1)), constant_values=True).argmax(1)
+        shared = np.append(0, np.minimum(differ, np.minimum(chars[:-1], chars[1:] - 1))).astype(np.int32)
+        yield pa.array(part, pa.string()), pa.array(shared)
+
+
 def word_edges(words: DataFrame, pieces: Pieces) -> DataFrame:
     """The lattices of words: a row for each piece in a word, by its end and length.
 
-    Appends the piece's `id`. Every character has an edge of its own. `word` stays in the first row
-    of its word only; rows without a word pass as they are. The order of rows is kept.
+    Pieces that end within the first `shared` characters are left out: the word before has them.
+    Puts the piece's `id` in the place of `shared`. Every other character has an edge of its own.
+    `word` stays in the first row of its word only; rows without a word pass as they are. The order
+    of rows is kept.
     """
     spark = words.sparkSession
     # These are the pieces of one file, so they fit into every task.
     table = F.broadcast(spark.createDataFrame([(p, k) for p, (k, _) in pieces.scores.items()], "piece string, id int"))
-    tails = F.broadcast(spark.createDataFrame([(t, list(n)) for t, n in pieces.lengths.items()], "tail string, lengths array<int>"))
-    others = [F.col(c) for c in words.columns if c != "word"]
+    tails = F.broadcast(spark.createDataFrame([(t, [1, 2, *n]) for t, n in pieces.lengths.items()], "tail string, lengths array<int>"))
+    others = [F.col(c) for c in words.columns if c not in ("word", "shared")]
     # Long words are cut, as finding a place in a string takes longer the further on it is. Each part repeats the characters before it.
     before = F.least("cut", F.lit(pieces.longest - 1))
-    cuts = words.select(*others, "word", F.explode_outer(F.sequence(F.lit(0), F.length("word") - 1, F.lit(PART))).alias("cut"))
-    cuts = cuts.select(*others, F.when(F.col("cut") == 0, F.col("word")).alias("word"), before.alias("known"), F.when(F.length("word") <= PART, F.col("word")).otherwise(F.col("word").substr(F.col("cut") - before + 1, before + PART)).alias("part"))
+    known = F.when(F.col("cut") == 0, F.col("shared")).otherwise(before).alias("known")
+    cuts = words.select(*others, "word", "shared", F.explode_outer(F.sequence(F.lit(0), F.length("word") - 1, F.lit(PART))).alias("cut"))
+    cuts = cuts.select(*others, F.when(F.col("cut") == 0, F.col("word")).alias("word"), known, F.when(F.length("word") <= PART, F.col("word")).otherwise(F.col("word").substr(F.col("cut") - before + 1, before + PART)).alias("part"))
     ends = cuts.select(*others, "word", "part", "known", F.explode_outer(F.sequence(F.col("known") + 1, F.length("part"))).alias("end"))
     ends = ends.withColumn("tail", F.when(F.col("end") > 2, F.col("part").substr(F.col("end") - 2, F.lit(3)))).join(tails, "tail", "left")
-    lengths = F.when(F.col("end").isNotNull(), F.concat(F.array(F.lit(1), F.lit(2)), F.coalesce("lengths", F.array().cast("array<int>"))))
+    lengths = F.when(F.col("end").isNotNull(), F.coalesce("lengths", F.array(F.lit(1), F.lit(2))))
     spans = ends.select(*others, "word", "part", "known", "end", F.explode_outer(lengths).alias("length")).filter("end is null or length <= end")
     joined = spans.withColumn("piece", F.col("part").substr(F.col("end") - F.col("length") + 1, F.col("length"))).join(table, "piece", "left").filter("end is null or length = 1 or id is not null")
-    first = F.when(F.col("end") == 1, F.col("word")).alias("word")
+    first = F.when((F.col("end") == F.col("known") + 1) & (F.col("length") == 1), F.col("word")).alias("word")
     return joined.select(*others, first, F.coalesce("id", _unknown(F.ascii("piece"))).alias("id"))
 
 
@@ -133,46 +153,49 @@ def _sizes_and_scores(pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     return sizes, scores
 
 
-def _best_paths(starts: np.ndarray, ids: np.ndarray, length: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids on the best paths of words, whose edges begin at `starts`, and where each word's ids end.
+def _best_paths(chars: np.ndarray, own: np.ndarray, ids: np.ndarray, length: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids on the best paths of words, and where each word's ids end.
 
-    Of equal paths the one with the shorter last piece is taken.
+    Words have `chars` characters. The edges are those that end at the last `own` ones of each word; the
+    word before has the others. Of equal paths the one with the shorter last piece is taken.
     """
-    # An edge of length 1 is the first one that ends at its place. Each word has one more place, its start.
+    # An edge of length 1 is the first one that ends at its place.
     groups = np.flatnonzero(length == 1)
     sizes = np.diff(groups, append=len(length))
-    begin = np.searchsorted(groups, starts)
-    chars = np.diff(begin, append=len(groups))
-    word = np.repeat(np.arange(len(starts)), chars)
-    depth = np.arange(len(groups)) - begin[word]
-    place = np.arange(len(groups)) + word + 1
-    # The places after the first characters of all words come first, then those after the second.
-    order = np.argsort(depth, kind="stable")
-    sizes, place = sizes[order], place[order]
-    new = np.cumsum(sizes) - sizes
-    edges = np.arange(len(length)) + np.repeat(groups[order] - new, sizes)
+    stops = np.cumsum(chars)
+    depth = np.arange(stops[-1]) - np.repeat(stops - chars, chars)
+    new = depth >= np.repeat(chars - own, chars)
+    # Places are numbered from 1: first those after the first characters of all words, then those after the
+    # second. A shared place gets the number of the last new one before it, which is the same place.
+    order = np.argsort(depth.astype(np.min_scalar_type(int(chars.max()))), kind="stable")
+    place = np.empty(len(order), np.int32)
+    place[order] = np.cumsum(new[order])
+    char = order[new[order]]
+    group = (np.cumsum(new) - 1)[char]
+    sizes, begin = sizes[group], groups[group]
+    first = np.cumsum(sizes) - sizes
+    edges = np.arange(len(length)) + np.repeat(begin - first, sizes)
     length, ids, score = length[edges], ids[edges], score[edges]
-    source = np.repeat(place, sizes) - length
-    best, back = np.zeros(len(groups) + len(starts)), np.zeros(len(groups) + len(starts), np.int64)
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(depth))])
-    ends = np.append(new, len(length))
+    # Place 0 is the start of all words.
+    source = np.where(length > np.repeat(depth[char], sizes), 0, place[np.repeat(char, sizes) - length])
+    best, back = np.zeros(len(groups) + 1), np.zeros(len(groups) + 1, np.int64)
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(depth[char]))])
+    ends = np.append(first, len(length))
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         low, high = ends[a], ends[b]
         paths = score[low:high] + best[source[low:high]]
-        top = np.maximum.reduceat(paths, new[a:b] - low)
-        best[place[a:b]] = top
+        top = np.maximum.reduceat(paths, first[a:b] - low)
+        best[a + 1 : b + 1] = top
         equal = np.flatnonzero(paths == np.repeat(top, sizes[a:b])) + low
-        back[place[a:b]] = equal[np.searchsorted(equal, new[a:b])]
+        back[a + 1 : b + 1] = equal[np.searchsorted(equal, first[a:b])]
     # Walk back from the ends of all words together.
-    start = begin + np.arange(len(starts))
-    at, left, steps = start + chars, np.arange(len(starts)), []
+    at, left, steps = place[stops - 1], np.arange(len(chars)), []
     while len(left):
         edge = back[at]
         steps.append((left, ids[edge]))
-        at = at - length[edge]
-        more = at > start[left]
-        at, left = at[more], left[more]
-    stops = np.cumsum(np.bincount(np.concatenate([x for x, _ in steps]), minlength=len(starts)))
+        at = source[edge]
+        at, left = at[at > 0], left[at > 0]
+    stops = np.cumsum(np.bincount(np.concatenate([x for x, _ in steps]), minlength=len(chars)))
     found = np.empty(stops[-1], np.int32)
     for k, (words, step) in enumerate(steps, 1):
         found[stops[words] - k] = step
@@ -200,18 +223,26 @@ class _Lattices:
         yield from self.paths()
 
     def paths(self, complete: bool = True) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
-        """Words, their ids and where each word's ids end; the last word is kept back unless it is `complete`."""
+        """Words, their ids and where each word's ids end.
+
+        Unless the last word is `complete`, it is kept back with those that it may share edges with.
+        """
         if not self.rows:
             return
         edges = pa.concat_tables(self.held)
+        ids, words = edges["id"].to_numpy(), edges["word"].drop_null()
+        known = np.maximum(ids, -1)
+        length, chars = self.sizes[known], pc.utf8_length(words).to_numpy()
         starts = np.flatnonzero(edges["word"].is_valid().to_numpy())
-        end = len(edges) if complete else int(starts[-1])
+        own = np.add.reduceat(length == 1, starts, dtype=np.int64)
+        count, end = len(starts), len(edges)
+        if not complete:
+            # Words before one that shares nothing are needed no more.
+            count = int(np.flatnonzero(own[:-1] == chars[:-1]).max(initial=0))
+            end = int(starts[count])
         self.held, self.rows = [edges.slice(end)], len(edges) - end
-        if end:
-            ids = edges["id"].to_numpy()[:end]
-            known = np.maximum(ids, -1)
-            words = edges["word"].slice(0, end).drop_null().to_pylist()
-            yield words, *_best_paths(starts[: len(words)], ids, self.sizes[known], self.scores[known])
+        if count:
+            yield words.slice(0, count).to_pylist(), *_best_paths(chars[:count], own[:count], ids[:end], length[:end], self.scores[known[:end]])
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -223,7 +254,13 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
         for found, ids, stops in lattices.all_paths(batches):
             yield pa.record_batch([pa.array(found, pa.string()), pa.ListArray.from_arrays(pa.array(np.append(0, stops).astype(np.int32)), pa.array(ids))], ["word", "ids"])
 
-    return word_edges(words.select("word").filter("word != ''"), pieces).mapInArrow(fold, "word string, ids array<int>")
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _sorted_words(batch.column(0).to_pylist()):
+                yield pa.record_batch([*part], ["word", "shared"])
+
+    listed = words.select("word").filter("word != ''").mapInArrow(share, "word string, shared int")
+    return word_edges(listed, pieces).mapInArrow(fold, "word string, ids array<int>")
 
 
 def _extend(word: str, best: list[float], back: list[tuple[int, int]], pieces: Pieces) -> None:
@@ -303,11 +340,17 @@ def encode_texts(df: DataFrame, text: str, ids: str, pieces: Pieces, same_text:
     NULL stays NULL; an empty text has no ids. A column named like `ids` is replaced. With `same_text`,
     a column of that name says whether the ids decode to the text, from the same pass over it.
     """
-    shared = df.sparkSession.sparkContext.broadcast((frequent_words(df, text, pieces), pieces.byte_ids, pieces.bytes_of, *_sizes_and_scores(pieces)))
+    tables = df.sparkSession.sparkContext.broadcast((frequent_words(df, text, pieces), pieces.byte_ids, pieces.bytes_of, *_sizes_and_scores(pieces)))
     split = re.compile(WORD)
 
     def words_of(text: str | None) -> list[str]:
-        return split.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        """The words of a text, and perhaps empty strings between them."""
+        if not text:
+            return []
+        if text[0] == " " or "  " in text or SPACE in text:
+            return split.findall(SPACE + text.replace(" ", SPACE))
+        # Where spaces stand alone, each begins a word. Cutting at them is faster than a search.
+        return (SPACE + text.replace(" ", f" {SPACE}").replace("\n", " \n ")).split(" ")
 
     added = [ids, *([same_text] if same_text else [])]
     kept = [c for c in df.columns if c not in added]
@@ -318,7 +361,7 @@ def encode_texts(df: DataFrame, text: str, ids: str, pieces: Pieces, same_text:
     rows = df.select(F.struct(F.col(text).alias("_text"), *[F.col(f"`{c}`").alias(f"_{k}") for k, c in enumerate(kept)]).alias("row"))
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = shared.value[0]
+        frequent, names = tables.value[0], listed_type.names
         known: set[str] = set()
         for rows in (b.column(0).slice(k, LISTED_TEXTS) for b in batches for k in range(0, len(b), LISTED_TEXTS)):
             if len(known) > HELD_WORDS:
@@ -326,15 +369,16 @@ def encode_texts(df: DataFrame, text: str, ids: str, pieces: Pieces, same_text:
             new = set()
             for text in rows.field(0):
                 new.update(words_of(text.as_py()))
-            new = [w for w in new if w not in known and w not in frequent]
+            new = new.difference(known).difference(frequent)
+            new.discard("")
             known.update(new)
-            if new:
-                yield pa.record_batch([pa.nulls(len(new), rows.type), pa.array(new, pa.string())], ["row", "word"])
-            yield pa.record_batch([rows, pa.nulls(len(rows), pa.string())], ["row", "word"])
+            for words, shared in _sorted_words(new):
+                yield pa.record_batch([pa.nulls(len(words), rows.type), words, shared], names)
+            yield pa.record_batch([rows, pa.nulls(len(rows), pa.string()), pa.nulls(len(rows), pa.int32())], names)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, byte_ids, bytes_of, *tables = shared.value
-        bytes_of, known, lattices, texts_before = np.array(bytes_of, object), dict(frequent), _Lattices(*tables), False
+        frequent, byte_ids, bytes_of, *of_ids = tables.value
+        bytes_of, known, lattices, texts_before = np.array(bytes_of, object), {"": b"", **frequent}, _Lattices(*of_ids), False
         for batch in batches:
             is_text = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
             bounds = [0, *(np.flatnonzero(is_text[1:] != is_text[:-1]) + 1).tolist(), len(is_text)]
@@ -344,8 +388,8 @@ def encode_texts(df: DataFrame, text: str, ids: str, pieces: Pieces, same_text:
                     continue
                 if not is_text[a]:
                     # The words were listed by the same count, so both forget them at the same place.
-                    if texts_before and len(known) > len(frequent) + HELD_WORDS:
-                        known = dict(frequent)
+                    if texts_before and len(known) > len(frequent) + 1 + HELD_WORDS:
+                        known = {"": b"", **frequent}
                     texts_before = False
                     known.update(_final_words(lattices.add(part), byte_ids))
                     continue
@@ -354,15 +398,15 @@ def encode_texts(df: DataFrame, text: str, ids: str, pieces: Pieces, same_text:
                 texts, *columns = part.column(0).flatten()
                 found, same = [], []
                 for text in texts:
-                    found.append(b"".join([known[word] for word in words_of(text.as_py())]))
+                    found.append(b"".join(map(known.__getitem__, words_of(text.as_py()))))
                     if same_text:
                         same.append(b"".join(bytes_of[np.frombuffer(found[-1], np.int32)])[1:] == (text.as_py() or "").encode())
                 ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
                 encoded = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)), mask=texts.is_null())
                 yield pa.record_batch([*columns, encoded, *([pa.array(same, pa.bool_())] if same_text else [])], [*kept, *added])
 
-    listed = rows.mapInArrow(list_words, T.StructType([T.StructField("row", rows.schema["row"].dataType), T.StructField("word", T.StringType())]))
-    return word_edges(listed, pieces).mapInArrow(join, schema)
+    listed_type = T.StructType().add("row", rows.schema["row"].dataType).add("word", T.StringType()).add("shared", T.IntegerType())
+    return word_edges(rows.mapInArrow(list_words, listed_type), pieces).mapInArrow(join, schema)
 
 
 def decode_ids(ids: Column, spark: SparkSession, pieces: Pieces) -> Column:
